@@ -80,17 +80,25 @@ def rejects_from_pieces(pieces: DataFrame) -> DataFrame:
     return rejected(parsed_records(pieces))
 
 
-def read_record_files(spark: SparkSession, path: str) -> DataFrame:
-    """Kept records of record files under ``path`` (any folder depth).
+def read_record_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """All record occurrences (kept and rejected) of record files under ``path``.
 
     Files are scanned with ``$$$$`` as the line separator, so a large file is
     split across many tasks; every scanned segment is treated as following a
-    marker.  Partition folders written by ``calibra.sinks.records`` become
-    columns as usual.
+    marker.  Hive-style partition folders (``name=...``) become columns and a
+    ``name`` folder wins over the file name; ``recursive`` reads plain nested
+    folders instead.
     """
-    raw = (spark.read.option("lineSep", "$$$$").option("recursiveFileLookup", "false").text(path)
-           .withColumn("path", c("_metadata.file_path")))
+    reader = spark.read.option("lineSep", "$$$$")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    raw = reader.text(path).withColumn("path", c("_metadata.file_path"))
     seg = raw.select("*", R.strip_after_marker(R.drop_cr(c("value"))).alias("record")).drop("value")
     seg = seg.filter(~R.is_blank(c("record")))
-    out = classify(seg.withColumn("text_id", F.lit(None).cast("bigint")).withColumn("pos", F.lit(None).cast("int")))
+    seg = seg.withColumn("text_id", F.lit(None).cast("bigint")).withColumn("pos", F.lit(None).cast("int"))
+    if "name" in seg.columns:
+        folder_name = seg.select(c("name").alias("folder_name"), *[x for x in seg.columns if x != "name"])
+        out = classify(folder_name).withColumn("name", c("folder_name")).drop("folder_name")
+    else:
+        out = classify(seg)
     return out
