@@ -12,7 +12,7 @@ OLD_KEY = ["pars", "qhts", "splitSeed", "hs", "he", "fold", "cost"]
 
 # Packed model parameters NAME_SEED-HS_HE_FOLDS_COST as written by the
 # predictor; NAME has no "_" or "-", the cost is any decimal number.
-PAR_PATTERN = r"^([^_\-]+)_([0-9]+)-([0-9]+)_([0-9]+)_([0-9]+)_([0-9]*\.?[0-9]+(?:[eE][-+]?[0-9]+)?)$"
+PAR_PATTERN = r"^([^_\-]+)_([0-9]+)-([0-9]+)_([0-9]+)_([0-9]+)_([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?)$"
 
 
 def cost_text(cost: Column) -> Column:
