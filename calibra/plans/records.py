@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from calibra.operators import molecules as MO
 from calibra.operators import records as RO
+from calibra.session import checkpointer
 from calibra.sources import sdf
 from calibra.sources.tables import read_table
 
@@ -78,12 +79,12 @@ def mol_bonds(spark: SparkSession, base: str) -> DataFrame:
 
 def signature_counts(spark: SparkSession, base: str) -> DataFrame:
     """Atom signature counts of heights 0-3 per molecule."""
-    return MO.signature_counts(records(spark, base))
+    return MO.signature_counts(records(spark, base), keep=checkpointer(spark))
 
 
 def signature_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     """Signature vocabulary per data set and height."""
-    return MO.signature_vocabulary(MO.signature_counts(records(spark, base)))
+    return MO.signature_vocabulary(MO.signature_counts(records(spark, base), keep=checkpointer(spark)))
 
 
 # --------------------------------------------------------------------------

@@ -55,6 +55,12 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def checkpointer(spark: SparkSession):
+    """A function storing a DataFrame in the shared work folder and returning it, lineage cut."""
+    work_dir(spark)
+    return lambda df: df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the work dir."""
     return f"{work_dir(spark)}/calibra-runs/{job}/{uuid.uuid4().hex}"
@@ -69,4 +75,4 @@ def local_path(path: str) -> str:
     return path
 
 
-__all__ = ["get_session", "work_dir", "run_folder", "local_path", "LOCAL_DEFAULTS", "os"]
+__all__ = ["get_session", "work_dir", "checkpointer", "run_folder", "local_path", "LOCAL_DEFAULTS", "os"]
