@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from calibra.functions.levels import epsilon_grid
 from calibra.operators import conformal as CP
 from calibra.operators import metrics as M
+from calibra.plans.metrics import PERFORMANCE_E_SQL
 from calibra.sources.tables import read_table
 
 c = F.col
@@ -96,3 +97,7 @@ FOLD_CLASS_COUNTS_SQL = (
     "count(DISTINCT molID) FILTER (WHERE label = '-1') AS n_neg FROM m GROUP BY ALL) "
     f"SELECT {_KEY}, CAST(fold AS INT) AS fold, coalesce(n_pos, 0) AS n_pos, coalesce(n_neg, 0) AS n_neg, "
     f"coalesce(n_pos, 0) = 0 OR coalesce(n_neg, 0) = 0 AS starved FROM f LEFT JOIN k USING ({_KEY}, fold)")
+MARGIN_PERFORMANCE_E_SQL = (
+    "WITH pvalues AS (SELECT qhts, molID, label, splitSeed, heightStart, heightEnd, folds, cost, p0, p1 "
+    f"FROM ({PVALUES_MEDIAN_SQL}) WHERE p0 IS NOT NULL AND p1 IS NOT NULL) "
+    f"SELECT * FROM ({PERFORMANCE_E_SQL})")
