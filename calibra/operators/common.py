@@ -16,5 +16,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     join (adaptive execution may still split skewed partitions).
     """
     cached = df.cache()
-    n = cached.count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
