@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from calibra.functions.params import MODEL_KEY
 from calibra.operators import grid as G
 from calibra.plans.records import records
 from calibra.sources.tables import read_table
@@ -34,6 +36,36 @@ def model_training_sets(spark: SparkSession, base: str) -> DataFrame:
     return G.training_set_counts(g, G.model_records(g, records(spark, base, with_id=True)))
 
 
+# Calibration molecules per class and fold advised for cross-conformal models.
+ADVISED_PER_FOLD = 100
+
+
+def calibration_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Per grid model and class: training records and what each fold's calibration set will hold.
+
+    Training records of a data set and class are dealt round-robin into the
+    folds, so a fold holds floor(n / folds) or one more per data set; the
+    first folds are filled first, so folds beyond the largest data set's n
+    hold none of the class.  Counted per (screen, seed, data set, class)
+    before meeting the grid, so no record row is copied per model.
+    """
+    g = grid(spark, base)
+    split = G.model_records(g, records(spark, base, with_id=True))
+    per_name = (split.filter(F.col("side") == "trn")
+                .groupBy("qhts", F.col("seed").alias("splitSeed"), "name", "label")
+                .agg(F.count(F.lit(1)).alias("n")))
+    joined = g.join(per_name, ["qhts", "splitSeed"])
+    n, folds = F.col("n"), F.col("folds")
+    return (joined.groupBy(*MODEL_KEY, "label")
+            .agg(F.sum("n").alias("n_train"),
+                 F.sum(F.floor(n / folds)).alias("min_per_fold"),
+                 F.sum(F.ceil(n / folds)).alias("max_per_fold"),
+                 F.max("n").alias("largest"))
+            .select(*MODEL_KEY, "label", "n_train", "min_per_fold", "max_per_fold",
+                    (F.col("folds") - F.least(F.col("folds"), F.col("largest"))).cast("int").alias("starved_folds"),
+                    (F.col("min_per_fold") < ADVISED_PER_FOLD).alias("below_advice")))
+
+
 _GRID = (
     "WITH e AS (SELECT upper(qhts) AS qhts, unnest(split_seeds) AS splitSeed, spec_id FROM grid_specs), "
     "g AS (SELECT DISTINCT e.qhts, e.splitSeed, hs.x AS heightStart, he.x AS heightEnd, f.x AS folds, c.x AS cost "
@@ -68,3 +100,18 @@ def _training_sets_sql() -> str:
 
 
 MODEL_TRAINING_SETS_SQL = _training_sets_sql()
+
+
+def _calibration_sizes_sql() -> str:
+    from calibra.plans.records import _SEGMENTS
+    return (f"{_GRID}, {_SEGMENTS}, cnt AS (SELECT upper(name) AS qhts, name, label, count(*) AS m FROM k GROUP BY ALL), "
+            "sz AS (SELECT qhts, name, label, CAST(ceil(CAST(0.8 AS FLOAT) * CAST(m AS FLOAT)) AS BIGINT) AS n "
+            "FROM cnt), "
+            "j AS (SELECT g.*, sz.label, sz.n FROM g JOIN sz USING (qhts) WHERE sz.n > 0) "
+            "SELECT qhts, splitSeed, heightStart, heightEnd, folds, cost, label, sum(n) AS n_train, "
+            "sum(n // folds) AS min_per_fold, sum((n + folds - 1) // folds) AS max_per_fold, "
+            "CAST(folds - least(folds, max(n)) AS INT) AS starved_folds, sum(n // folds) < 100 AS below_advice "
+            "FROM j GROUP BY qhts, splitSeed, heightStart, heightEnd, folds, cost, label")
+
+
+CALIBRATION_SIZES_SQL = _calibration_sizes_sql()
