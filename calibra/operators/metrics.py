@@ -10,7 +10,7 @@ with the sums of p0 and p1 alongside (``level_summary``); that table is at
 most models x labels x (levels+1)^2 rows whatever the data size, the
 aggregation is partial on the map side (no skew on hot models), and all
 metric tables are derived from it.  ``region_rows`` is the row-level form of
-the same definitions and is kept as the reference the summary is tested
+the same definitions and is kept as the definition the summary is tested
 against.
 """
 

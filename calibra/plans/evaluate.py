@@ -3,8 +3,8 @@
 One pass de-duplicates the rows and counts them per (model, label, bin(p0),
 bin(p1)); that small summary is checkpointed into the shared work folder
 (surviving executor loss and cutting lineage) and every written table is
-derived from it.  The reference behaviour of one Spark job per level is
-replaced by a single aggregation for all levels.
+derived from it: one aggregation serves all levels instead of one Spark
+job per level.
 """
 
 from __future__ import annotations
