@@ -42,15 +42,22 @@ def evaluate_metrics(spark: SparkSession, pvalues: DataFrame, out: str, min_eps:
     check_level_params(min_eps, max_eps, n, RESOLUTION)
     levels = epsilon_grid(min_eps, max_eps, n, RESOLUTION)
     summary = _summary(spark, pvalues, levels)
-    perf = M.performance(summary, levels)
-    perf_l = M.performance(summary, levels, per_label=True)
-    write_sorted_csv(M.efficiency(summary), f"{out}/efficiency", MODEL_KEY)
-    write_sorted_csv(M.efficiency(summary, per_label=True), f"{out}/efficiencyPerLabel", [*MODEL_KEY, "label"])
-    write_sorted_csv(perf, f"{out}/performanceE", MODEL_KEY, partition_by=["eval"])
-    write_sorted_csv(perf_l, f"{out}/performanceEPerLabel", [*MODEL_KEY, "label"], partition_by=["eval"])
-    write_sorted_csv(M.miscalibration_signed(perf), f"{out}/miscalibration", MODEL_KEY)
-    write_sorted_csv(M.miscalibration_signed(perf_l, per_label=True), f"{out}/miscalibrationPerLabel",
-                     [*MODEL_KEY, "label"])
+    # The level tables (one row per model [and label] and level) feed two
+    # writes each; they are kept in memory for the length of this job only.
+    perf = M.performance(summary, levels).cache()
+    perf_l = M.performance(summary, levels, per_label=True).cache()
+    try:
+        write_sorted_csv(M.efficiency(summary), f"{out}/efficiency", MODEL_KEY)
+        write_sorted_csv(M.efficiency(summary, per_label=True), f"{out}/efficiencyPerLabel",
+                         [*MODEL_KEY, "label"])
+        write_sorted_csv(perf, f"{out}/performanceE", MODEL_KEY, partition_by=["eval"])
+        write_sorted_csv(perf_l, f"{out}/performanceEPerLabel", [*MODEL_KEY, "label"], partition_by=["eval"])
+        write_sorted_csv(M.miscalibration_signed(perf), f"{out}/miscalibration", MODEL_KEY)
+        write_sorted_csv(M.miscalibration_signed(perf_l, per_label=True), f"{out}/miscalibrationPerLabel",
+                         [*MODEL_KEY, "label"])
+    finally:
+        perf.unpersist()
+        perf_l.unpersist()
     back = spark.read.schema(PERFORMANCE_E_SCHEMA).option("header", True).csv(f"{out}/performanceE")
     return back.select(*MODEL_KEY, "eval", "regionSize", "valid", "excess", "singleCorrect")
 
@@ -65,16 +72,20 @@ def evaluate_metrics_old(spark: SparkSession, pvalues: DataFrame, out: str, min_
     check_level_params(min_eps, max_eps, n, OLD_RESOLUTION)
     levels = epsilon_grid(min_eps, max_eps, n, OLD_RESOLUTION)
     summary = _summary(spark, pvalues, levels)
-    valid = M.validity_old(summary, levels)
-    valid_l = M.validity_old(summary, levels, per_label=True)
-    write_sorted_csv(M.efficiency_old(summary), f"{out}/efficiency", OLD_KEY, gzip=False)
-    write_sorted_csv(M.efficiency_old(summary, per_label=True), f"{out}/efficiencyPerLabel",
-                     [*OLD_KEY, "label"], gzip=False)
-    write_sorted_csv(valid, f"{out}/validity", [*OLD_KEY, "eval"], gzip=False)
-    write_sorted_csv(valid_l, f"{out}/validityPerLabel", [*OLD_KEY, "label", "eval"], gzip=False)
-    write_sorted_csv(M.miscalibration_abs(valid), f"{out}/miscalibration", OLD_KEY, gzip=False)
-    write_sorted_csv(M.miscalibration_abs(valid_l, per_label=True), f"{out}/miscalibrationPerLabel",
-                     [*OLD_KEY, "label"], gzip=False)
+    valid = M.validity_old(summary, levels).cache()
+    valid_l = M.validity_old(summary, levels, per_label=True).cache()
+    try:
+        write_sorted_csv(M.efficiency_old(summary), f"{out}/efficiency", OLD_KEY, gzip=False)
+        write_sorted_csv(M.efficiency_old(summary, per_label=True), f"{out}/efficiencyPerLabel",
+                         [*OLD_KEY, "label"], gzip=False)
+        write_sorted_csv(valid, f"{out}/validity", [*OLD_KEY, "eval"], gzip=False)
+        write_sorted_csv(valid_l, f"{out}/validityPerLabel", [*OLD_KEY, "label", "eval"], gzip=False)
+        write_sorted_csv(M.miscalibration_abs(valid), f"{out}/miscalibration", OLD_KEY, gzip=False)
+        write_sorted_csv(M.miscalibration_abs(valid_l, per_label=True), f"{out}/miscalibrationPerLabel",
+                         [*OLD_KEY, "label"], gzip=False)
+    finally:
+        valid.unpersist()
+        valid_l.unpersist()
     return read_header_csv(spark, f"{out}/validity", VALIDITY_OLD_SCHEMA)
 
 
