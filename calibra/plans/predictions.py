@@ -63,6 +63,7 @@ def predictions_from_runs_job(spark: SparkSession, lines: DataFrame, out: str, f
 
 
 def predictions_from_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The prediction-collection job over all run output into a fresh run folder."""
     return predictions_from_runs_job(spark, read_table(spark, base, "predictor_lines"),
                                      run_folder(spark, "predictions_from_runs"))
 

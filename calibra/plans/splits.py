@@ -118,6 +118,7 @@ def split_overall_json_job(spark: SparkSession, pcs: DataFrame, out: str, input_
 
 
 def split_overall_json(spark: SparkSession, base: str) -> DataFrame:
+    """The older split job (per file, ratio 0.8, seed 250) written as JSON into a fresh run folder."""
     return split_overall_json_job(spark, pieces(spark, base), run_folder(spark, "split_overall_json"))
 
 
