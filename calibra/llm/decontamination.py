@@ -129,5 +129,6 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **
     Rows that share a key go together, if any of them is contaminated; rows with
     a null key are kept only while no such row is contaminated.
     """
-    bad = find_contamination(docs, items, key=key, **options).filter("contaminated").select(F.col(key).alias("bad"))
-    return docs.join(bad.distinct(), docs[key].eqNullSafe(F.col("bad")), "left_anti")
+    bad = find_contamination(docs, items, key=key, **options).filter("contaminated")
+    bad = bad.select(F.col(key).alias("bad")).distinct()
+    return docs.join(bad, docs[key].eqNullSafe(bad["bad"]), "left_anti")
