@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calibra.llm import decontamination, mixing, quality, sharding, simhash
+from calibra.llm import decontamination, mixing, quality, repeats, sharding, simhash
 from calibra.sources.tables import read_table
 
 
@@ -34,3 +34,11 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def shard_placement(spark: SparkSession, base: str) -> DataFrame:
     """Slot and shard of every document, over 64 shards."""
     return sharding.assign_shards(read_table(spark, base, "documents")).select("doc_id", "slot", "shard")
+
+
+def without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier ones, as digests."""
+    cleaned = repeats.remove_repeats(read_table(spark, base, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return cleaned.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
+                          F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
