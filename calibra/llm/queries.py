@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calibra.llm import decontamination, mixing, quality, repeats, sharding, simhash
+from calibra.llm import decontamination, mixing, quality, repeats, sharding, simhash, token_files
+from calibra.session import run_folder
 from calibra.sources.tables import read_table
 
 
@@ -42,3 +43,11 @@ def without_repeats(spark: SparkSession, base: str) -> DataFrame:
     removed = F.col("n_bytes") - F.octet_length("kept")
     return cleaned.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
                           F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_file_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of every document written to compact files and read back, as digests."""
+    folder = f"{run_folder(spark, 'token-files')}/out"
+    token_files.write_tokens(read_table(spark, base, "documents"), folder, token_files.default_tokenizer())
+    return token_files.read_tokens(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
