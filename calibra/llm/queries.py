@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calibra.llm import decontamination, mixing, quality, repeats, sharding, simhash, token_files
+from calibra.llm import boilerplate, decontamination, mixing, quality, repeats, sharding, simhash, token_files, url_rules
 from calibra.session import run_folder
 from calibra.sources.tables import read_table
 
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Counts, broken rules and verdict of every document."""
@@ -51,3 +59,15 @@ def token_file_digests(spark: SparkSession, base: str) -> DataFrame:
     token_files.write_tokens(read_table(spark, base, "documents"), folder, token_files.default_tokenizer())
     return token_files.read_tokens(spark, folder).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
+    return url_rules.judge_urls(read_table(spark, base, "pages"), rules)
+
+
+def without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the lines that ten or more sources share."""
+    cleaned = boilerplate.remove_boilerplate(read_table(spark, base, "documents"))
+    return cleaned.select("doc_id", "source", "n_removed", "text")
