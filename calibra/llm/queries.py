@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calibra.llm import boilerplate, decontamination, mixing, quality, repeats, sharding, simhash, token_files, url_rules
+from calibra.llm import boilerplate, decontamination, mixing, quality, repeats, sharding, simhash, token_files, url_rules, warc
 from calibra.session import run_folder
 from calibra.sources.tables import read_table
 
@@ -71,3 +71,17 @@ def without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the lines that ten or more sources share."""
     cleaned = boilerplate.remove_boilerplate(read_table(spark, base, "documents"))
     return cleaned.select("doc_id", "source", "n_removed", "text")
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page written to WARC archives and read back: payload size and digest, type, and what it revisits."""
+    folder = f"{run_folder(spark, 'warc')}/archive"
+    warc.archive_pages(read_table(spark, base, "pages"), folder)
+
+    def page(name: str):
+        return F.regexp_extract(name, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+
+    return warc.read_warc(spark, folder).select(
+        page("record_id").alias("page_id"), F.col("payload_length").cast("long").alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
+        page("refers_to").alias("refers_to"))
