@@ -16,6 +16,8 @@ compared with every row, so the record texts themselves never shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +42,8 @@ def ceil_share(ratio: float, n: Column) -> Column:
 
 
 def round_share(ratio: float, n: Column) -> Column:
-    """round(ratio * n), halves up, product in single precision."""
-    return F.floor(F.lit(ratio).cast("float") * n.cast("float") + F.lit(0.5))
+    """round(ratio * n), halves up, in exact decimals."""
+    return F.round(F.lit(Decimal(str(ratio))) * n.cast("decimal(19,0)"), 0).cast("long")
 
 
 def order_key(seed: Column) -> Column:

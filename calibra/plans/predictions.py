@@ -44,7 +44,8 @@ def late_lines(spark: SparkSession, base: str) -> DataFrame:
 def predictions_merge(spark: SparkSession, base: str) -> DataFrame:
     """Predictions table upserted by model key and molecule, latest emission winning."""
     out = run_folder(spark, "predictions_merge")
-    merged = PR.upsert(None, P.accepted(parsed(spark, base)))
+    # Repeated lines take part: one written again later must win by its later time.
+    merged = PR.upsert(None, parsed(spark, base).filter("reason is null"))
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*P.PREDICTION_COLUMNS, "emitted_at")
 

@@ -95,8 +95,9 @@ def split_screens_job(spark: SparkSession, pcs: DataFrame, out: str, ratio: floa
     sdf.rejected(parsed).write.mode("overwrite").json(f"{out}/rejects")
     split = S.split_by_class(S.with_seeds(sdf.kept(parsed, True), seeds), ratio)
     write_record_sets(split, f"{out}/splits", ["name", "seed", "side"])
-    back = sdf.read_record_files(spark, f"{out}/splits")
-    return back.filter(c("reason").isNull()).select(*SPLIT_COLUMNS)
+    back = sdf.read_record_files(spark, f"{out}/splits", folders="name string, seed int, side string")
+    mine = split.select("name", "seed").distinct()  # the folder may hold other data sets and seeds
+    return back.filter(c("reason").isNull()).join(mine, ["name", "seed"], "left_semi").select(*SPLIT_COLUMNS)
 
 
 def split_screens(spark: SparkSession, base: str) -> DataFrame:

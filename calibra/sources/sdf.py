@@ -80,18 +80,22 @@ def rejects_from_pieces(pieces: DataFrame) -> DataFrame:
     return rejected(parsed_records(pieces))
 
 
-def read_record_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def read_record_files(spark: SparkSession, path: str, recursive: bool = False,
+                      folders: str | None = None) -> DataFrame:
     """All record occurrences (kept and rejected) of record files under ``path``.
 
     Files are scanned with ``$$$$`` as the line separator, so a large file is
     split across many tasks; every scanned segment is treated as following a
     marker.  Hive-style partition folders (``name=...``) become columns and a
-    ``name`` folder wins over the file name; ``recursive`` reads plain nested
-    folders instead.
+    ``name`` folder wins over the file name; ``folders`` gives their types
+    (``name string, seed int``), without which Spark guesses them and reads a
+    name of digits as a number.  ``recursive`` reads plain nested folders instead.
     """
     reader = spark.read.option("lineSep", "$$$$")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+    if folders:
+        reader = reader.schema(f"value string, {folders}")
     raw = reader.text(path).withColumn("path", c("_metadata.file_path"))
     seg = raw.select("*", R.strip_after_marker(R.drop_cr(c("value"))).alias("record")).drop("value")
     seg = seg.filter(~R.is_blank(c("record")))

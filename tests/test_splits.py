@@ -145,8 +145,9 @@ def test_split_job_writes_and_rereads(spark, tmp_path):
                      .select("seed").distinct().collect()}
     assert seeds_on_disk == {10, 20}
     again = splits.split_screens_job(spark, pieces, out, 0.8, [20]).collect()
-    assert {r.seed for r in again} == {10, 20}
-    assert Counter(tuple(r) for r in again) == Counter(tuple(r) for r in written)
+    assert {r.seed for r in again} == {20}
+    assert {r.seed for r in spark.read.text(f"{out}/splits").select("seed").distinct().collect()} == {10, 20}
+    assert Counter(tuple(r) for r in again) == Counter(tuple(r) for r in written if r.seed == 20)
     with pytest.raises(ValueError):
         splits.split_screens_job(spark, pieces, out, 1.5, [10])
     with pytest.raises(ValueError):
