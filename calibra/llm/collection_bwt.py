@@ -35,7 +35,11 @@ def _symbols(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Numbers for the blocks that start at ``at``: equal exactly where the blocks are."""
     head, tail = packed(data, 8)[at], packed(data, 2)[at + 8]
     mixed = (head ^ tail << np.uint64(17)) * np.uint64(0x9E3779B97F4A7C15)
-    _, first, name = np.unique(mixed ^ mixed >> np.uint64(31), return_index=True, return_inverse=True)
+    mixed ^= mixed >> np.uint64(31)
+    order = np.argsort(mixed)
+    new = np.concatenate(([True], mixed[order][1:] != mixed[order][:-1]))[:len(order)]
+    first, name = order[new], np.empty(len(order), np.int64)
+    name[order] = np.cumsum(new) - 1
     if (head[first[name]] != head).any() or (tail[first[name]] != tail).any():  # two blocks, one hash
         _, name = np.unique(np.stack((head, tail)), axis=1, return_inverse=True)
     return name.astype(np.int64).ravel()
@@ -75,7 +79,7 @@ def repeated_windows(data: np.ndarray, length: np.ndarray, owner: np.ndarray) ->
         new = np.flatnonzero(rounds == k)
         rest = place[new + STEP] if k > 1 else np.full(len(new), -1)
         key = symbol[new] << 32 | rest + 1
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new, key = new[order], key[order]
         rests = place[suffix + STEP]
         rests[rounds[suffix] == 1] = -1

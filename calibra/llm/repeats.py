@@ -156,7 +156,7 @@ def _cut(batches: Iterator[pa.RecordBatch], buckets: int, chunk: int) -> Iterato
             n = size[mine] + SPAN - 1
             docs, who = np.unique(of[mine], return_inverse=True)
             parts = (np.array([len(mine), len(docs)], np.int64), order[docs], text_hash[docs], who.astype(np.int32),
-                     (start[mine] + offset[of[mine]]).astype(np.int64), (anchor[mine] >> np.uint64(32)).astype(np.uint32),
+                     (start[mine] + offset[of[mine]]).astype(np.int64),
                      n.astype(np.uint8), data[_ranges(start[mine], n)])
             names.append(k)
             rows.append(pa.compress(b"".join(x.tobytes() for x in parts), "zstd", asbytes=True)
@@ -168,11 +168,42 @@ def _unpack(row: bytes):
     raw = pa.decompress(row[:-8], int(np.frombuffer(row[-8:], np.int64)[0]), "zstd", asbytes=True)
     n, docs = np.frombuffer(raw, np.int64, 2)
     at, out = 16, []
-    for kind, count in ((np.int64, docs), (np.int64, docs), (np.int32, n), (np.int64, n), (np.uint32, n), (np.uint8, n)):
+    for kind, count in ((np.int64, docs), (np.int64, docs), (np.int32, n), (np.int64, n), (np.uint8, n)):
         out.append(np.frombuffer(raw, kind, count, at))
         at += out[-1].nbytes
-    order, text_hash, who, start, anchor, length = out
-    return order[who], text_hash[who], start, anchor, length.astype(np.int64), np.frombuffer(raw, np.uint8, offset=at)
+    order, text_hash, who, start, length = out
+    return order[who], text_hash[who], start, length.astype(np.int64), np.frombuffer(raw, np.uint8, offset=at)
+
+
+def _in_two(key: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Which keys occur in more than one document."""
+    out = np.zeros(len(key), bool)
+    if len(key):
+        by = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.concatenate(([True], key[by][1:] != key[by][:-1])))
+        low, high = np.minimum.reduceat(order[by], first), np.maximum.reduceat(order[by], first)
+        out[by] = np.repeat(low < high, np.diff(np.append(first, len(by))))
+    return out
+
+
+def _may_repeat(data: np.ndarray, length: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Strings that can have a window in common with another document's.
+
+    A window has at least 17 bytes on one side of its anchor, so the anchor with
+    the 16 bytes before it or after it must be found in both documents.  Strings
+    that contain their anchor twice are kept as they are.
+    """
+    h, start, n = _hashes(data), np.cumsum(length) - length, length - GRAM + 1
+    places = _ranges(start, n)
+    edges = np.cumsum(n) - n
+    lowest = h[places] == np.repeat(np.minimum.reduceat(h[places], edges), n)
+    keep = np.add.reduceat(lowest.astype(np.int64), edges) > 1
+    found = places[lowest]
+    anchor = found[np.searchsorted(found, start)]  # the first in each string
+    for side, inside in ((-GRAM, anchor - GRAM >= start), (GRAM, anchor + 2 * GRAM <= start + length)):
+        at = anchor[inside]
+        keep[inside] |= _in_two((h[at] * ODD[3]) ^ h[at + side], order[inside])
+    return keep
 
 
 def _meet(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -185,13 +216,8 @@ def _meet(table: pa.Table) -> Iterator[pa.RecordBatch]:
     parts = []
     for row in table["data"]:
         parts.append(_unpack(row.as_py()))
-    order, text_hash, start, anchor, length, data = (np.concatenate(x) for x in zip(*parts))
-    # Strings whose anchor only one document has can't repeat another's.
-    by = np.argsort(anchor, kind="stable")
-    first = np.flatnonzero(np.concatenate(([True], anchor[by][1:] != anchor[by][:-1])))
-    low, high = np.minimum.reduceat(order[by], first), np.maximum.reduceat(order[by], first)
-    shared = np.zeros(len(by), bool)
-    shared[by] = np.repeat(low < high, np.diff(np.append(first, len(by))))
+    order, text_hash, start, length, data = (np.concatenate(x) for x in zip(*parts))
+    shared = _may_repeat(data, length, order)
     data = data[_ranges((np.cumsum(length) - length)[shared], length[shared])]
     order, text_hash, start, length = order[shared], text_hash[shared], start[shared], length[shared]
     found = repeated_windows(data, length, order)
