@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a side may have to be broadcast (checked, not assumed).
-BROADCAST_MAX_ROWS = 2_000_000
+# Most bytes a side may have to be broadcast, measured as JSON text.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Cache a side and broadcast it only when its counted size is within bounds.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Cache a side and broadcast it only when its measured size is within bounds.
 
     Beyond the bound the side is returned as is and the join stays a shuffle
     join (adaptive execution may still split skewed partitions).
     """
     cached = df.cache()
-    if cached.count() <= max_rows:
+    size = cached.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= max_bytes:
         return F.broadcast(cached)
     cached.unpersist()
     return df

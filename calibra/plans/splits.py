@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from calibra.functions import records as R
 from calibra.operators import splits as S
 from calibra.plans.records import pieces, records
-from calibra.session import run_folder
+from calibra.session import checkpointer, run_folder
 from calibra.sinks.records import write_named_record_files, write_record_sets
 from calibra.sources import sdf
 
@@ -85,8 +85,10 @@ def split_screens_job(spark: SparkSession, pcs: DataFrame, out: str, ratio: floa
     """Label landed records, split every data set per class and seed, write record files.
 
     Parameters are checked before anything is read.  Rejected records go to
-    ``out/rejects`` (JSON); the split goes to ``out/splits/name=../seed=../side=..``
-    record files, replacing only the (name, seed, side) folders written.
+    ``out/rejects`` (JSON); the split goes to the record file sets
+    ``out/splits/set=<name>_<seed>_trn`` and ``.._tst``, replacing both sides of
+    every (name, seed) written and no other set.  A side without records is
+    written as a lone end marker, so that no earlier records stay there.
     Returns the written records as read back.
     """
     seeds = list(SCREEN_SEEDS if seeds is None else seeds)
@@ -94,10 +96,15 @@ def split_screens_job(spark: SparkSession, pcs: DataFrame, out: str, ratio: floa
     parsed = sdf.parsed_records(pcs)
     sdf.rejected(parsed).write.mode("overwrite").json(f"{out}/rejects")
     split = S.split_by_class(S.with_seeds(sdf.kept(parsed, True), seeds), ratio)
-    write_record_sets(split, f"{out}/splits", ["name", "seed", "side"])
-    back = sdf.read_record_files(spark, f"{out}/splits", folders="name string, seed int, side string")
-    mine = split.select("name", "seed").distinct()  # the folder may hold other data sets and seeds
-    return back.filter(c("reason").isNull()).join(mine, ["name", "seed"], "left_semi").select(*SPLIT_COLUMNS)
+    set_name = F.concat_ws("_", "name", "seed", "side").alias("set")
+    sides = F.array(F.lit("trn"), F.lit("tst"))
+    pairs = checkpointer(spark)(split.groupBy("name", "seed").agg(F.collect_set("side").alias("filled")))
+    empty = pairs.select("name", "seed", F.explode(F.array_except(sides, "filled")).alias("side"))
+    write_record_sets(split.select(set_name, "record").unionByName(empty.select(set_name, F.lit("").alias("record"))),
+                      f"{out}/splits", ["set"])
+    back = sdf.read_record_files(spark, f"{out}/splits", folders="set string").drop("name")
+    written = pairs.select("name", "seed", F.explode("filled").alias("side"))  # the folder may hold other sets
+    return (back.filter(c("reason").isNull()).join(written.select("*", set_name), "set").select(*SPLIT_COLUMNS))
 
 
 def split_screens(spark: SparkSession, base: str) -> DataFrame:

@@ -19,22 +19,27 @@ def write_record_sets(df: DataFrame, out: str, partition_cols: list[str]) -> Non
     """Write records into one folder per value of ``partition_cols``.
 
     Dynamic partition overwrite: a rerun replaces only the partitions it
-    writes and leaves every other data set / seed in place.
+    writes and leaves every other data set / seed in place.  Adaptive
+    execution spreads a large folder over several files and gives a small one
+    a single file.
     """
-    (_lines(df, partition_cols).write.mode("overwrite")
+    (_lines(df, partition_cols).hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).text(out))
 
 
-def write_named_record_files(spark: SparkSession, df: DataFrame, out: str, files: int = 4) -> None:
+def write_named_record_files(spark: SparkSession, df: DataFrame, out: str) -> None:
     """Write records as files ``out/<part>/<name>.sdf``, several files per data set name.
 
+    There are as many writing tasks as the input has partitions, at least four.
+
     Spark writes Hive-style folders (``name=...``) into a staging folder made
     by this call; the part files are then moved to their final names with
     the Hadoop file-system API (metadata operations only) and the staging
     folder, which this call created, is removed.
     """
     staging = f"{out}/_staging"
+    files = max(4, df.rdd.getNumPartitions())
     _lines(df.repartition(files), ["name"]).write.mode("errorifexists").partitionBy("name").text(staging)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path

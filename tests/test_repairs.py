@@ -48,8 +48,10 @@ def test_overall_share_is_exact_for_large_sets(spark):
 def test_feature_ids_keep_all_their_bits():
     ids = [1234567890123456789, -6543210987654321001]
     rows = [("a", "1", 1, ids[0], 2.0), ("b", "-1", 2, ids[1], 1.0), ("c", "1", 3, 0, None)]
-    molecules, matrix, _, found = training._matrix(pd.DataFrame(rows, columns=["occ", "label", "rank", "feat", "val"]))
-    assert found.tolist() == ids and len(molecules) == 3 and matrix[2].sum() == 0
+    fitted = training._fit_group(pd.DataFrame(rows, columns=["occ", "label", "rank", "feat", "val"]),
+                                 pd.DataFrame({"folds": [3], "cost": [1.0]}))
+    assert set(fitted["feature"].dropna()) == set(ids)
+    assert fitted["feature"].isna().sum() == 3
 
 
 def test_only_written_records_return_and_names_stay_text(spark, tmp_path):

@@ -141,13 +141,21 @@ def test_split_job_writes_and_rereads(spark, tmp_path):
     pieces = records.pieces(spark, base)
     written = splits.split_screens_job(spark, pieces, out, 0.8, [10, 20]).collect()
     assert {r.seed for r in written} == {10, 20}
-    seeds_on_disk = {r.seed for r in spark.read.option("lineSep", "$$$$").text(f"{out}/splits")
-                     .select("seed").distinct().collect()}
-    assert seeds_on_disk == {10, 20}
+    names = {f"{r.name}_{r.seed}_{side}" for r in written for side in ("trn", "tst")}
+
+    def sets():
+        return {r.set for r in spark.read.text(f"{out}/splits").select("set").distinct().collect()}
+
+    assert sets() == names
     again = splits.split_screens_job(spark, pieces, out, 0.8, [20]).collect()
     assert {r.seed for r in again} == {20}
-    assert {r.seed for r in spark.read.text(f"{out}/splits").select("seed").distinct().collect()} == {10, 20}
+    assert sets() == names
     assert Counter(tuple(r) for r in again) == Counter(tuple(r) for r in written if r.seed == 20)
+    # With everything in training, no test record of the run before may stay.
+    whole = splits.split_screens_job(spark, pieces, out, 1.0, [20]).collect()
+    assert len(whole) == len(again) and {r.side for r in whole} == {"trn"}
+    left = spark.read.text(f"{out}/splits").filter("set like '%_20_tst'").select("value").distinct().collect()
+    assert [r.value for r in left] == ["$$$$"]
     with pytest.raises(ValueError):
         splits.split_screens_job(spark, pieces, out, 1.5, [10])
     with pytest.raises(ValueError):
