@@ -190,19 +190,17 @@ def _may_repeat(data: np.ndarray, length: np.ndarray, order: np.ndarray) -> np.n
     """Strings that can have a window in common with another document's.
 
     A window has at least 17 bytes on one side of its anchor, so the anchor with
-    the 16 bytes before it or after it must be found in both documents.  Strings
-    that contain their anchor twice are kept as they are.
+    the 16 bytes before it or after it must be found in both documents.  A string
+    can contain its anchor more than once, and a window any of these.
     """
     h, start, n = _hashes(data), np.cumsum(length) - length, length - GRAM + 1
     places = _ranges(start, n)
-    edges = np.cumsum(n) - n
-    lowest = h[places] == np.repeat(np.minimum.reduceat(h[places], edges), n)
-    keep = np.add.reduceat(lowest.astype(np.int64), edges) > 1
-    found = places[lowest]
-    anchor = found[np.searchsorted(found, start)]  # the first in each string
-    for side, inside in ((-GRAM, anchor - GRAM >= start), (GRAM, anchor + 2 * GRAM <= start + length)):
-        at = anchor[inside]
-        keep[inside] |= _in_two((h[at] * ODD[3]) ^ h[at + side], order[inside])
+    lowest = h[places] == np.repeat(np.minimum.reduceat(h[places], np.cumsum(n) - n), n)
+    anchor, of = places[lowest], np.repeat(np.arange(len(n)), n)[lowest]
+    keep = np.zeros(len(length), bool)
+    for side, inside in ((-GRAM, anchor - GRAM >= start[of]), (GRAM, anchor + 2 * GRAM <= (start + length)[of])):
+        at, whose = anchor[inside], of[inside]
+        keep[whose[_in_two((h[at] * ODD[3]) ^ h[at + side], order[whose])]] = True
     return keep
 
 

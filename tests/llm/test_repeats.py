@@ -65,5 +65,22 @@ def test_equal_to_plain_search(spark):
         assert sorted(got, key=repr) == sorted(plain(docs), key=repr)
 
 
+def test_phrase_said_twice_before_a_shared_passage(spark):
+    rng = random.Random(4)
+
+    def some(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    docs = []
+    for i in range(20):  # made-up texts; the phrase with the smallest hash is the anchor of all windows around it
+        phrase = min((some(16) for _ in range(500)), key=lambda p: repeats._hashes(np.frombuffer(p.encode(), np.uint8))[0])
+        gap, passage = some(rng.randint(1, 15)), some(60)
+        pair = [phrase + gap + phrase + passage, some(40) + gap[1:] + phrase + passage]
+        docs += [(2 * i + k, text) for k, text in enumerate(pair if i % 2 else pair[::-1])]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    got = [(r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in repeats.remove_repeats(frame).collect()]
+    assert sorted(got) == sorted(plain(docs))
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
