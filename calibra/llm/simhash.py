@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calibra.llm.components import components
@@ -205,12 +205,15 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4,
                      max_bits: int = 4) -> DataFrame:
-    """The document with the smallest key of every group, with all its columns.
+    """One document of every group, with all its columns: the smallest key, then the smallest text hash.
 
-    Rows that share a key count as one document, of which one row stays.
+    Rows are told apart by key and text, so different texts under one key, or
+    without a key, are documents of their own.  A null key comes after all others.
     """
-    keep = group_near_copies(docs, key, text, shingle, max_bits).select(F.col("component_id").alias("keep")).distinct()
-    n = own_name(docs, "copy")
-    first = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(text)))
-    kept = docs.join(keep, docs[key].eqNullSafe(keep["keep"]), "left_semi")
-    return kept.withColumn(n, first).filter(F.col(n) == 1).drop(n)
+    h = own_name(docs, "text_hash")
+    hashed = docs.withColumn(h, F.xxhash64(text))
+    place = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.col(h).alias("hash"))
+    placed = hashed.select(place.alias("place"), F.col(text).alias("text"))
+    keep = group_near_copies(placed, "place", "text", shingle, max_bits).select("component_id.*").distinct()
+    kept = hashed.join(keep, hashed[key].eqNullSafe(keep["key"]) & (hashed[h] == keep["hash"]), "left_semi")
+    return kept.dropDuplicates([key, h]).drop(h)

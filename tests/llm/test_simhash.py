@@ -89,3 +89,12 @@ def test_empty_table_and_null_keys(spark):
     got = sorted((str(r.doc_id), str(r.component_id)) for r in simhash.group_near_copies(docs).collect())
     assert got == [("3", "3"), ("3", "3"), ("None", "3"), ("None", "None")]
     assert sorted(str(r.doc_id) for r in simhash.drop_near_copies(docs).collect()) == ["3", "None"]
+
+
+def test_different_texts_stay_whatever_their_keys(spark):
+    docs = spark.createDataFrame(
+        [(None, "a b"), (3, "a b"), (3, "a b"), (None, "c d"), (None, "c d"), (None, "e f"), (None, None), (3, "g h"), (2, "g h"),
+         (4, "i j"), (4, "k l")], "doc_id long, text string")
+    got = sorted((str(r.doc_id), r.text) for r in simhash.drop_near_copies(docs).filter("text is not null").collect())
+    assert got == [("2", "g h"), ("3", "a b"), ("4", "i j"), ("4", "k l"), ("None", "c d"), ("None", "e f")]
+    assert simhash.drop_near_copies(docs).filter("text is null").count() == 1
