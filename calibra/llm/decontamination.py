@@ -123,12 +123,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     ).withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents that aren't contaminated, with all their columns.
 
-    Rows that share a key go together, if any of them is contaminated; rows with
-    a null key are kept only while no such row is contaminated.
+    Every row is judged by its own text, also among rows that share a key or have none.
     """
-    bad = find_contamination(docs, items, key=key, **options).filter("contaminated")
-    bad = bad.select(F.col(key).alias("bad")).distinct()
-    return docs.join(bad, docs[key].eqNullSafe(bad["bad"]), "left_anti")
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    judged = find_contamination(docs.select(row.alias("row_key"), F.col(text).alias("text")), items, key="row_key", **options)
+    bad = judged.filter("contaminated").select("row_key.*").distinct()
+    return docs.join(bad, docs[key].eqNullSafe(bad["key"]) & (F.xxhash64(docs[text]) == bad["hash"]), "left_anti")

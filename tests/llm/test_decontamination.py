@@ -67,3 +67,11 @@ def test_empty_tables_and_repeated_rows(spark):
     assert decontamination.find_contamination(docs.limit(0), none).count() == 0
     items = spark.createDataFrame([(None, "b c"), (5, "b c"), (5, "b c")], "item_id long, text string")
     assert [(r.n_hit, r.n_items) for r in decontamination.find_contamination(docs, items).collect()] == [(2, 1)] * 3
+
+
+def test_only_contaminated_texts_go(spark):
+    docs = spark.createDataFrame([(None, "a b c"), (None, "clean"), (None, None), (1, "a b c"), (1, "clean too"), (2, "a b c")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(5, "b c")], "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, items).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == [("1", "clean too"), ("None", "None"), ("None", "clean")]
