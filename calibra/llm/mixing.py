@@ -1,13 +1,12 @@
 """Mixing sources to target weights by entropy balancing.
 
 Every document gets a rate, the number of times the mix takes it on average.
-Of all rates that meet the constraints, those closest to 1 in relative entropy
-are ``exp(a + b * relative length)`` with two multipliers a source.  The
-constraints ask for the source's target of words and for documents in the same
-proportion, so that a source keeps its mix of short and long texts.  The
-multipliers solve a convex dual problem by Newton steps; each step is one
-aggregation over the corpus' table of lengths.  Rates are then rounded to whole
-copies without moving a source's total by more than about one document.
+Of all rates up to a largest one that take a source's target of words, those
+closest to 1 in relative entropy are ``exp(tilt * words)``, cut at the largest
+rate, with one multiplier a source.  It is the root of a monotone function, the
+words taken less the target; each step tries many tilts for all sources at once
+in one aggregation over the corpus' table of lengths.  Rates are then rounded to
+whole copies without moving a source's total by more than about one document.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from calibra.session import checkpointer
 
 UNIT = 1_000_000  # rates are rounded to millionths, so their sums are exact
 BUCKETS = 1024
+TRIED = 64  # tilts a source and step
 
 
 def source_key(source: Column) -> Column:
@@ -28,14 +28,14 @@ def source_key(source: Column) -> Column:
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), percent: int = 150, most: int = 2) -> DataFrame:
-    """Words to take from each source: columns ``source``, ``source_size``, ``n_docs``, ``target``.
+    """Words to take from each source: columns ``source``, ``source_size``, ``target``.
 
     Sources in order weigh ``weights`` in turn and share ``percent`` % of all
     words; none gets more than ``most`` times its own size, and what it would get
     beyond that goes to the others by weight.  ``sizes`` has a row per source and
     length (source, size, n); the windows here see one row per source.
     """
-    each = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("n_docs"))
+    each = sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     turn = (F.row_number().over(Window.orderBy("source")) - 1) % len(weights)
     weighed = each.withColumn("weight", F.get(F.array(*map(F.lit, weights)), turn).cast("double"))
     # Fill by the ratio at which a source is full: the level is reached once no source left is full below it.
@@ -51,39 +51,34 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), percent: int
     first = F.min(F.when(F.col("level") * F.col("weight") < F.col("full"), F.struct("place", "level"))).over(whole)
     share = F.col("weight") * F.col("first.level")
     return filled.withColumn("first", first).select(
-        "source", "source_size", "n_docs",
+        "source", "source_size",
         F.when(F.col("place") >= F.col("first.place"), F.least(share, "full")).otherwise(F.col("full")).alias("target"))
 
 
-def balance(sizes: DataFrame, wanted: DataFrame, tolerance: float = 1e-9, steps: int = 60) -> DataFrame:
-    """Multipliers per source (``a``, ``b``) that meet the targets; ``length`` is the source's mean size."""
+def tilted(size: Column, tilt: Column, most: int) -> Column:
+    """The rate of documents of a size, in millionths."""
+    return F.round(F.least(F.exp(tilt * size), F.lit(float(most))) * UNIT).cast("long")
+
+
+def balance(sizes: DataFrame, wanted: DataFrame, most: int = 2, steps: int = 6) -> DataFrame:
+    """``wanted`` with the ``tilt`` of each source at which its documents' rates meet the target."""
     store = checkpointer(sizes.sparkSession)
-    state = store(wanted.withColumns({
-        "length": F.coalesce(F.try_divide("source_size", "n_docs"), F.lit(0.0)),
-        "ratio": F.coalesce(F.try_divide("target", "source_size"), F.lit(1.0)),
-        "a": F.lit(0.0), "b": F.lit(0.0)}))
+    shortest = sizes.filter("size > 0").groupBy("source").agg(F.min("size").alias("shortest"))
+    ratio = F.greatest(F.try_divide("target", "source_size"), F.lit(1e-12))
+    # At the tilt ``far`` the shortest texts are taken at the source's mean rate and all others beyond it,
+    # so the root lies between 0 and there; a source without words has no tilt.
+    state = store(wanted.join(shortest, "source", "left").withColumns({
+        "far": F.coalesce(F.ln(ratio) / F.col("shortest"), F.lit(0.0)), "low": F.lit(0.0), "width": F.lit(1.0)}))
     for _ in range(steps):
-        x = relative_length(F.col("size"), F.col("length"))
-        mass = F.col("n") * F.exp(F.col("a") + F.col("b") * x)
-        sums = sizes.join(state, "source").groupBy("source").agg(
-            *[F.sum(mass * F.pow(x, F.lit(k))).alias(f"s{k}") for k in range(3)])
-        docs, words = F.col("n_docs") * F.col("ratio") - F.col("s0"), F.col("n_docs") * F.col("ratio") - F.col("s1")
-        ridge = F.lit(1e-9) * (F.col("s0") + F.col("s2"))  # keeps sources of one length solvable
-        det = (F.col("s0") + ridge) * (F.col("s2") + ridge) - F.col("s1") * F.col("s1")
-        da = F.try_divide((F.col("s2") + ridge) * docs - F.col("s1") * words, det)
-        db = F.try_divide((F.col("s0") + ridge) * words - F.col("s1") * docs, det)
-        state = store(state.join(sums, "source").withColumns({
-            "a": F.col("a") + F.coalesce(da, F.lit(0.0)), "b": F.col("b") + F.coalesce(db, F.lit(0.0)),
-            "miss": F.greatest(F.abs(docs), F.abs(words)) / F.col("n_docs")}).drop("s0", "s1", "s2"))
-        worst = state.agg(F.max("miss")).first()[0]
-        state = state.drop("miss")
-        if worst is None or worst < tolerance:
-            break
-    return state
-
-
-def relative_length(size: Column, mean: Column) -> Column:
-    return F.when(mean > 0, size / mean).otherwise(F.lit(1.0))
+        tried = state.select("source", "target", "far", F.explode(F.transform(
+            F.sequence(F.lit(1), F.lit(TRIED - 1)), lambda k: F.col("low") + F.col("width") * k / TRIED)).alias("part"))
+        words = (F.col("n") * F.col("size")).cast("decimal(20,0)") * tilted(F.col("size"), F.col("far") * F.col("part"), most).cast("decimal(10,0)")
+        taken = sizes.join(tried, "source").groupBy("source", "target", "far", "part").agg(F.sum(words).cast("double").alias("words"))
+        short = (F.col("words") - F.col("target") * UNIT) * F.signum("far") < 0
+        below = taken.groupBy("source").agg(F.count_if(short).alias("below"))
+        state = store(state.join(below, "source").withColumns({
+            "low": F.col("low") + F.col("width") * F.col("below") / TRIED, "width": F.col("width") / TRIED}).drop("below"))
+    return state.select("source", "source_size", "target", (F.col("far") * (F.col("low") + F.col("width"))).alias("tilt"))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -106,13 +101,12 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     cells = store(rows.groupBy(F.col(s).alias("source"), F.col(size).alias("size"), F.col(part).alias("part"))
                   .agg(F.count("*").alias("n")))
     sizes = store(cells.groupBy("source", "size").agg(F.sum("n").alias("n")))
-    state = balance(sizes, targets(sizes, weights, percent, most))
+    state = balance(sizes, targets(sizes, weights, percent, most), most)
 
-    rate = F.exp(F.col("a") + F.col("b") * relative_length(F.col("size"), F.col("length")))
     by_size = Window.partitionBy("source").orderBy("size")
     before = F.sum(F.col("n") * F.col("rate")).over(by_size) - F.col("n") * F.col("rate")
     rated = (sizes.join(state, "source")
-             .withColumn("rate", F.round(F.least(rate, F.lit(float(most))) * UNIT).cast("long"))
+             .withColumn("rate", tilted(F.col("size"), F.col("tilt"), most))
              .withColumn("before", before).drop("n"))
     by_part = Window.partitionBy("source", "size").orderBy("part")
     placed = cells.withColumn("ahead", F.sum("n").over(by_part) - F.col("n")).join(rated, ["source", "size"])

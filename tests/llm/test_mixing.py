@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -59,6 +60,29 @@ def test_taken_words_meet_targets(spark, seed):
     assert copies.columns == docs.columns and copies.count() == sum(r.copies for r in got)
 
 
+def plain_rates(sizes, target):
+    """Rate by size: exp(tilt * size), 2 at most, with the tilt found by halving."""
+    low, high = -50.0, 50.0
+    for _ in range(200):
+        tilt = (low + high) / 2
+        rate = {k: math.exp(min(tilt * k, math.log(2))) for k in sizes}
+        low, high = (tilt, high) if sum(k * rate[k] for k in sizes) < target else (low, tilt)
+    return rate
+
+
+def test_rates_are_tilted_by_length(spark):
+    data = rows(3)
+    got = mixing.mix(spark.createDataFrame(data, "doc_id long, text string, source string, size string")).select("source", "mix.*").collect()
+    differ = 0
+    for source in {r.source for r in got if r.source_size}:
+        mine = [r for r in got if r.source == source]
+        want = plain_rates([r.size for r in mine], mine[0].target)
+        if mine[0].target < 1.999 * mine[0].source_size:
+            differ += len(set(want.values())) > 1
+            assert all(r.rate == pytest.approx(want[r.size], abs=1e-5) for r in mine), source
+    assert differ
+
+
 def test_empty_null_and_repeated_rows(spark):
     schema = "doc_id long, text string, source string"
     assert mixing.mix(spark.createDataFrame([], schema)).count() == 0
