@@ -81,7 +81,7 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     def page(name: str):
         return F.regexp_extract(name, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
 
-    return warc.read_warc(spark, folder).select(
+    return warc.measure_payloads(warc.read_warc(spark, folder)).select(
         page("record_id").alias("page_id"), F.col("payload_length").cast("long").alias("payload_bytes"),
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
         page("refers_to").alias("refers_to"))

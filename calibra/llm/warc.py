@@ -96,12 +96,13 @@ def _inflated(file, wanted) -> Iterator[tuple[dict, bytes | None]]:
         if size is None:  # another writer's member: its end shows only once it is inflated
             file.seek(begin)
         inflate = zlib.decompressobj(-15 if size is not None else 31)
-        parts, head = [], None
+        parts, head, check = [], None, 0
         while not inflate.eof:
             piece = file.read(PIECE)
             if not piece:
                 raise ValueError("the archive ends within a record")
             parts.append(inflate.decompress(piece))
+            check = zlib.crc32(parts[-1], check)
             if head is None and b"\r\n\r\n" in (text := b"".join(parts)):
                 first, _, rest = text.partition(b"\r\n\r\n")
                 head = dict(re.findall(r"^([^:\r\n]+): *([^\r\n]*)", first.decode("utf-8", "replace"), re.M))
@@ -110,6 +111,10 @@ def _inflated(file, wanted) -> Iterator[tuple[dict, bytes | None]]:
                     break
             elif head is not None and not keep:
                 parts = []
+        if size is not None and inflate.eof:  # zlib itself checks the members of other writers
+            file.seek(start + size)
+            if file.read(4) != struct.pack("<I", check):
+                raise ValueError("a record of the archive is damaged")
         file.seek(start + size + 8 if size is not None else file.tell() - len(inflate.unused_data))
         if head and keep:
             yield head, b"".join(parts)[:int(head.get("Content-Length", 0))]
@@ -184,6 +189,17 @@ def read_warc(spark: SparkSession, folder: str, payload: bool = True) -> DataFra
     return spark.read.format("warc").option("payload", str(payload).lower()).load(folder)
 
 
+def measure_payloads(records: DataFrame) -> DataFrame:
+    """``payload_length`` and ``payload_digest`` (SHA-1) taken from the payloads; revisits, which have none, keep their headers'."""
+    # Ten hex digits are eight base-32 digits.
+    digits = [F.lpad(F.conv(F.substring(F.sha1("payload"), at, 10), 16, 32), 8, "0") for at in range(1, 41, 10)]
+    digest = F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    stated = F.col("record_type") == "revisit"
+    return records.withColumns({
+        "payload_length": F.when(stated, F.col("payload_length")).otherwise(F.octet_length("payload").cast("string")),
+        "payload_digest": F.when(stated, F.col("payload_digest")).otherwise(F.concat(F.lit("sha1:"), digest))})
+
+
 def archive_pages(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html",
                   min_revisit: int = 0) -> int:
     """Write every page as a record whose id names its key.

@@ -6,6 +6,8 @@ import base64
 import gzip
 import hashlib
 
+import pytest
+
 from calibra.llm import warc
 
 
@@ -50,3 +52,22 @@ def test_members_without_lengths_and_empty_folders(spark, tmp_path):
     assert [(r.record_type, bytes(r.payload)) for r in rows] == [("warcinfo", block), ("metadata", block)]
     (tmp_path / "none").mkdir()
     assert warc.read_warc(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_payloads_are_measured_not_believed(spark, tmp_path):
+    texts = [b"", b"some text", "é".encode() * 5000]
+    head = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Payload-Digest: sha1:WRONG\r\nX-Payload-Length: 3\r\nContent-Length: {}\r\n\r\n"
+    # Made-up records whose headers don't fit their payloads.
+    records = [head.format("response", len(t)).encode() + t + b"\r\n\r\n" for t in texts] + [head.format("revisit", 0).encode() + b"\r\n\r\n"]
+    (tmp_path / "x.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    got = {(r.payload_length, r.payload_digest) for r in warc.measure_payloads(warc.read_warc(spark, str(tmp_path))).collect()}
+    assert got == {("3", "sha1:WRONG")} | {
+        (str(len(t)), "sha1:" + base64.b32encode(hashlib.sha1(t).digest()).decode()) for t in texts}
+
+
+def test_damaged_record_is_refused(spark, tmp_path):
+    record = bytearray(warc._record({"record_id": "a", "target_uri": "u", "refers_to": None, "payload": b"some text"}))
+    record[-8] ^= 1  # deliberately corrupted: the first byte of the checksum
+    (tmp_path / "x.warc.gz").write_bytes(record)
+    with pytest.raises(Exception, match="damaged"):
+        warc.read_warc(spark, str(tmp_path)).collect()
