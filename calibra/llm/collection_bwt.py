@@ -1,11 +1,12 @@
-"""Repeated windows of a collection of short byte strings, by column-wise BWT construction.
-
-The sorted order of all suffixes is built for the whole collection at once
-(after Bauer, Cox and Rosone, "Lightweight algorithms for constructing and
-inverting the BWT of string collections", 2013): every round inserts one more
-symbol of each string, right to left, and merges the new suffixes into the
-Burrows-Wheeler transform and the common-prefix lengths.  Both are columns in
-scratch files that a round reads and writes from front to back.
+"""Repeated windows of a collection of short byte strings, by their suffix order.
+
+The sorted order of all suffixes is built for the whole collection at once, in
+the rounds of Bauer, Cox and Rosone ("Lightweight algorithms for constructing
+and inverting the BWT of string collections", 2013): every round inserts one
+more symbol of each string, right to left.  Kept are the suffixes' positions and
+common-prefix lengths, not the Burrows-Wheeler transform.  A round builds both
+columns in memory and looks ranks up at random, so a collection must fit in
+memory; the scratch files that hold the columns between rounds don't change that.
 
 A symbol is a block of ``STEP`` bytes, and each string is read from each of its
 first ``STEP`` offsets, so that a window of five symbols may start at any byte
