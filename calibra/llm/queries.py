@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calibra.llm import boilerplate, decontamination, mixing, quality, repeats, sharding, simhash, token_files, url_rules, warc
+from calibra.llm import (boilerplate, clustering, decontamination, mixing, quality, repeats, sharding, simhash, token_files,
+                         url_rules, vector_codes, warc)
 from calibra.session import run_folder
 from calibra.sources.tables import read_table
 
@@ -85,3 +88,20 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
         page("record_id").alias("page_id"), F.col("payload_length").cast("long").alias("payload_bytes"),
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
         page("refers_to").alias("refers_to"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster and distance of every embedding, with the sums of its cluster and of all."""
+    found = clustering.cluster_vectors(read_table(spark, base, "embeddings"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")
+
+
+def vector_code_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Four-byte code of every embedding and what it loses, also summed by label."""
+    coded, books = vector_codes.encode_vectors(read_table(spark, base, "embeddings"), keep=("label",))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
