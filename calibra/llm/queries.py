@@ -7,8 +7,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calibra.llm import (boilerplate, clustering, decontamination, mixing, quality, repeats, sharding, simhash, token_files,
-                         url_rules, vector_codes, warc)
+from calibra.llm import (boilerplate, clustering, decontamination, mixing, personal_data, quality, repeats, sharding, simhash,
+                         token_files, url_rules, vector_codes, warc)
 from calibra.session import run_folder
 from calibra.sources.tables import read_table
 
@@ -105,3 +105,17 @@ def vector_code_errors(spark: SparkSession, base: str) -> DataFrame:
     by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
             .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Addresses and numbers of people in every document: what patterns find, and what the tagger adds."""
+    docs = read_table(spark, base, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    plain = F.filter("spans", lambda s: s.by_pattern)
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [F.size(F.filter(plain, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined("spans").alias("spans"),
+                        (F.size("spans") - F.size(plain)).cast("long").alias("n_added"))
