@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from calibra.llm import (boilerplate, clustering, decontamination, mixing, personal_data, quality, repeats, sharding, simhash,
                          token_files, url_rules, vector_codes, warc)
+from calibra.llm.text import count_where
 from calibra.session import run_folder
 from calibra.sources.tables import read_table
 
@@ -116,6 +117,8 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter(plain, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined("spans").alias("spans"),
+    def count(kind: str):
+        return count_where(plain, lambda s: s.kind == kind).alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined(plain), 256).alias("base_sha256"), joined("spans").alias("spans"),
                         (F.size("spans") - F.size(plain)).cast("long").alias("n_added"))
