@@ -25,17 +25,17 @@ def nonconformity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def pvalues_per_fold(spark: SparkSession, base: str) -> DataFrame:
     """Class-conditional p-value of every test molecule under every fold model."""
-    return CP.per_fold(margins(spark, base)).drop("n_ge")
+    return CP.per_fold(margins(spark, base))
 
 
 def pvalues_median(spark: SparkSession, base: str) -> DataFrame:
     """Per-fold p-values combined by the median over folds."""
-    return CP.combine_median(CP.per_fold(margins(spark, base)))
+    return CP.combine_median(CP.fold_counts(margins(spark, base)))
 
 
 def pvalues_pooled(spark: SparkSession, base: str) -> DataFrame:
     """Fold counts pooled into one smoothed cross-conformal p-value per class."""
-    return CP.combine_pooled(CP.per_fold(margins(spark, base)))
+    return CP.combine_pooled(CP.fold_counts(margins(spark, base)))
 
 
 def fold_class_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -50,7 +50,7 @@ def margins_all(spark: SparkSession, base: str) -> DataFrame:
 
 def margin_performance_e(spark: SparkSession, base: str) -> DataFrame:
     """performance_e over the median-combined p-values of the fold models."""
-    med = CP.combine_median(CP.per_fold(margins(spark, base)))
+    med = CP.combine_median(CP.fold_counts(margins(spark, base)))
     pv = med.filter(c("p0").isNotNull() & c("p1").isNotNull()).select(*M.PVALUE_COLUMNS)
     levels = epsilon_grid()
     return M.performance(M.level_summary(M.clean_pvalues(pv), levels), levels)

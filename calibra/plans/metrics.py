@@ -135,7 +135,7 @@ _NAN1 = "lower(CAST(p1 AS VARCHAR)) LIKE '%nan'"
 _NAN = f"{_NAN0} OR {_NAN1}"
 
 
-def _clean_cte() -> str:
+def clean_cte() -> str:
     return ("clean AS (SELECT DISTINCT qhts, molID, label, splitSeed, heightStart, heightEnd, folds, "
             "cost, p0, p1 FROM pvalues WHERE NOT (" + _NAN + "))")
 
@@ -151,8 +151,8 @@ def _measures_cte(with_label_text: bool = True) -> str:
             "ELSE 0 END AS ok FROM clean, lv)")
 
 
-_NEW = f"WITH {_clean_cte()}, {_levels_cte(21, 500, 10000)}, {_measures_cte()}"
-_OLD = f"WITH {_clean_cte()}, {_levels_cte(11, 1000000, 10000000)}, {_measures_cte()}"
+_NEW = f"WITH {clean_cte()}, {_levels_cte(21, 500, 10000)}, {_measures_cte()}"
+_OLD = f"WITH {clean_cte()}, {_levels_cte(11, 1000000, 10000000)}, {_measures_cte()}"
 
 _PERF_AGG = ("round(avg(in0 + in1), 5) AS regionSize, round(avg(ok), 5) AS valid, "
              "round(avg(in0 + in1 - ok), 5) AS excess, "
@@ -163,8 +163,8 @@ PERFORMANCE_E_PER_LABEL_SQL = f"{_NEW} SELECT {_KEY}, label, eval, {_PERF_AGG} F
 
 _EFF_AGG = ("round(avg(CASE WHEN label = '-1' THEN p1 ELSE p0 END), 5) AS fuzziness, "
             "round(avg(p0 + p1), 5) AS sumP")
-EFFICIENCY_SQL = f"WITH {_clean_cte()} SELECT {_KEY}, {_EFF_AGG} FROM clean GROUP BY ALL"
-EFFICIENCY_PER_LABEL_SQL = f"WITH {_clean_cte()} SELECT {_KEY}, label, {_EFF_AGG} FROM clean GROUP BY ALL"
+EFFICIENCY_SQL = f"WITH {clean_cte()} SELECT {_KEY}, {_EFF_AGG} FROM clean GROUP BY ALL"
+EFFICIENCY_PER_LABEL_SQL = f"WITH {clean_cte()} SELECT {_KEY}, label, {_EFF_AGG} FROM clean GROUP BY ALL"
 
 MISCAL_SIGNED_SQL = (f"WITH p AS ({PERFORMANCE_E_SQL}) SELECT {_KEY}, "
                      "round(avg((1 - valid) - eval), 5) AS miscalibration FROM p GROUP BY ALL")
@@ -184,7 +184,7 @@ BEST_MODELS_SQL = (
     f"SELECT {_KEY}, CAST(rank AS INT) AS rank, fuzziness, sumP, miscalibration FROM r WHERE rank <= 3")
 
 PVALUE_BINS_SQL = (
-    f"WITH {_clean_cte()}, lv AS (SELECT list(CAST(k * 500 AS DOUBLE) / 10000) AS l FROM range(0, 21) t(k)), "
+    f"WITH {clean_cte()}, lv AS (SELECT list(CAST(k * 500 AS DOUBLE) / 10000) AS l FROM range(0, 21) t(k)), "
     "b AS (SELECT clean.*, CASE WHEN label = '1' THEN p1 ELSE p0 END AS pt, "
     "CASE WHEN label = '1' THEN p0 ELSE p1 END AS po, lv.l FROM clean, lv WHERE label IN ('1', '-1')) "
     f"SELECT {_KEY}, CAST(len(list_filter(l, lambda e: e < pt)) AS INT) AS bin_true, "
@@ -238,8 +238,8 @@ VALIDITY_OLD_PER_LABEL_SQL = f"{_OLD} SELECT {_OLD_KEY_SEL}, label, eval, {_OLD_
 
 _OLD_EFF_AGG = ("avg(p0 + p1) AS sumCriterion, avg(CASE WHEN label = '1' THEN p0 ELSE p1 END) AS unconfidenceCriterion, "
                 "avg(CASE WHEN label = '1' THEN p0 ELSE p1 END) AS fuzzinessCriterion")
-EFFICIENCY_OLD_SQL = f"WITH {_clean_cte()} SELECT {_OLD_KEY_SEL}, {_OLD_EFF_AGG} FROM clean GROUP BY ALL"
-EFFICIENCY_OLD_PER_LABEL_SQL = f"WITH {_clean_cte()} SELECT {_OLD_KEY_SEL}, label, {_OLD_EFF_AGG} FROM clean GROUP BY ALL"
+EFFICIENCY_OLD_SQL = f"WITH {clean_cte()} SELECT {_OLD_KEY_SEL}, {_OLD_EFF_AGG} FROM clean GROUP BY ALL"
+EFFICIENCY_OLD_PER_LABEL_SQL = f"WITH {clean_cte()} SELECT {_OLD_KEY_SEL}, label, {_OLD_EFF_AGG} FROM clean GROUP BY ALL"
 
 MISCAL_ABS_SQL = (f"WITH v AS ({VALIDITY_OLD_SQL}) SELECT pars, qhts, splitSeed, hs, he, fold, cost, "
                   "sum(abs((1 - validity) - eval)) AS errorRate FROM v GROUP BY ALL")

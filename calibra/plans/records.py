@@ -145,7 +145,7 @@ MOL_BONDS_SQL = (
     "TRY_CAST(trim(substr(line, 4, 3)) AS INT) AS b, TRY_CAST(trim(substr(line, 7, 3)) AS INT) AS bond_order FROM u")
 
 
-def _signature_sql(max_height: int = 3) -> str:
+def signature_sql(max_height: int = 3) -> str:
     parts = [
         f"WITH {_SEGMENTS}, mol AS (SELECT name, title, any_value(record) AS record FROM k GROUP BY ALL "
         "HAVING count(DISTINCT record) = 1), "
@@ -174,6 +174,6 @@ def _signature_sql(max_height: int = 3) -> str:
         "SELECT name, title, CAST(height AS INT) AS height, sig, count(*) AS n FROM allsig GROUP BY ALL"
 
 
-SIGNATURE_COUNTS_SQL = _signature_sql()
+SIGNATURE_COUNTS_SQL = signature_sql()
 SIGNATURE_VOCABULARY_SQL = (f"WITH sc AS ({SIGNATURE_COUNTS_SQL}) SELECT name, height, sig, count(*) AS n_mols, "
                             "sum(n) AS n_atoms FROM sc GROUP BY ALL")
