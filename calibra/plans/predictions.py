@@ -50,7 +50,7 @@ def predictions_merge(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select(*P.PREDICTION_COLUMNS, "emitted_at")
 
 
-def predictions_from_runs_job(spark: SparkSession, lines: DataFrame, out: str, files: int | None = None) -> DataFrame:
+def predictions_from_runs_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Parse run output, quarantine rejects (``out/rejects``), write gzip CSV predictions.
 
     The predictions CSV (``out/predictions``) has a header line and exactly the
@@ -59,7 +59,7 @@ def predictions_from_runs_job(spark: SparkSession, lines: DataFrame, out: str, f
     """
     p = P.parse_lines(lines)
     P.rejects(p).write.mode("overwrite").parquet(f"{out}/rejects")
-    write_table_csv(P.predictions(p), f"{out}/predictions", files)
+    write_table_csv(P.predictions(p), f"{out}/predictions")
     return read_predictions_csv(spark, f"{out}/predictions")
 
 

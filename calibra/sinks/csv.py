@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 # strings by default, which would turn a label " 1" into "1".
 WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',  # a quote within a value is doubled; backslashes are ordinary characters
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -32,10 +33,9 @@ def write_sorted_csv(df: DataFrame, path: str, sort_by: list[str], gzip: bool =
     writer.csv(path)
 
 
-def write_table_csv(df: DataFrame, path: str, files: int | None = None, gzip: bool = True) -> None:
+def write_table_csv(df: DataFrame, path: str, gzip: bool = True) -> None:
     """Write a large table as header CSV in parallel files, replacing earlier output."""
-    out = df.repartition(files) if files else df
-    writer = out.write.mode("overwrite")
+    writer = df.write.mode("overwrite")
     for key, value in WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     if gzip:

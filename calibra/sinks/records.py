@@ -1,4 +1,8 @@
-"""Record-file output: each record followed by a ``$$$$`` line, UTF-8."""
+"""Record-file output: each record followed by a ``$$$$`` line and an empty line, UTF-8.
+
+Readers take up to two line breaks after a marker for no part of a record.  With both
+written, a record that begins with an empty title line keeps it.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,8 @@ c = F.col
 
 
 def _lines(df: DataFrame, keep: list[str]) -> DataFrame:
-    # The text writer ends every row with "\n", so a record ends "$$$$\n".
-    return df.select(*keep, F.concat(c("record"), F.lit("$$$$")).alias("value"))
+    # The text writer adds the second line break.
+    return df.select(*keep, F.concat(c("record"), F.lit("$$$$\n")).alias("value"))
 
 
 def write_record_sets(df: DataFrame, out: str, partition_cols: list[str]) -> None:

@@ -21,8 +21,12 @@ reproducible.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from calibra.functions import records as R
 
@@ -80,13 +84,24 @@ def rejects_from_pieces(pieces: DataFrame) -> DataFrame:
     return rejected(parsed_records(pieces))
 
 
+def _begins_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``start``, the offset of a row's part of its file, by whether the row is the file's first."""
+    before = None
+    for batch in batches:
+        at = batch.schema.get_field_index("start")
+        parts = list(zip(batch.column(at).to_pylist(), batch.column(batch.schema.get_field_index("path")).to_pylist()))
+        first = [part[0] == 0 and part != last for part, last in zip(parts, [before, *parts])]
+        before = parts[-1] if parts else before
+        yield batch.set_column(at, "start", pa.array(first, pa.bool_()))
+
+
 def read_record_files(spark: SparkSession, path: str, recursive: bool = False,
                       folders: str | None = None) -> DataFrame:
     """All record occurrences (kept and rejected) of record files under ``path``.
 
     Files are scanned with ``$$$$`` as the line separator, so a large file is
-    split across many tasks; every scanned segment is treated as following a
-    marker.  Hive-style partition folders (``name=...``) become columns and a
+    split across many tasks.  Every segment follows a marker but a file's first, which
+    the task that reads the file's beginning tells by the order of its rows.  Hive-style partition folders (``name=...``) become columns and a
     ``name`` folder wins over the file name; ``folders`` gives their types
     (``name string, seed int``), without which Spark guesses them and reads a
     name of digits as a number.  ``recursive`` reads plain nested folders instead.
@@ -96,8 +111,11 @@ def read_record_files(spark: SparkSession, path: str, recursive: bool = False,
         reader = reader.option("recursiveFileLookup", "true")
     if folders:
         reader = reader.schema(f"value string, {folders}")
-    raw = reader.text(path).withColumn("path", c("_metadata.file_path"))
-    seg = raw.select("*", R.strip_after_marker(R.drop_cr(c("value"))).alias("record")).drop("value")
+    raw = reader.text(path).select("*", c("_metadata.file_path").alias("path"), c("_metadata.file_block_start").alias("start"))
+    schema = StructType([StructField("start", BooleanType()) if f.name == "start" else f for f in raw.schema])
+    text = R.drop_cr(c("value"))
+    seg = (raw.mapInArrow(_begins_file, schema)
+           .withColumn("record", F.when(c("start"), text).otherwise(R.strip_after_marker(text))).drop("value", "start"))
     seg = seg.filter(~R.is_blank(c("record")))
     seg = seg.withColumn("text_id", F.lit(None).cast("bigint")).withColumn("pos", F.lit(None).cast("int"))
     if "name" in seg.columns:

@@ -154,7 +154,7 @@ def test_split_job_writes_and_rereads(spark, tmp_path):
     # With everything in training, no test record of the run before may stay.
     whole = splits.split_screens_job(spark, pieces, out, 1.0, [20]).collect()
     assert len(whole) == len(again) and {r.side for r in whole} == {"trn"}
-    left = spark.read.text(f"{out}/splits").filter("set like '%_20_tst'").select("value").distinct().collect()
+    left = spark.read.text(f"{out}/splits").filter("set like '%_20_tst' and value <> ''").select("value").distinct().collect()
     assert [r.value for r in left] == ["$$$$"]
     with pytest.raises(ValueError):
         splits.split_screens_job(spark, pieces, out, 1.5, [10])
