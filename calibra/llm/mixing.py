@@ -3,10 +3,11 @@
 Every document gets a rate, the number of times the mix takes it on average.
 Of all rates up to a largest one that take a source's target of words, those
 closest to 1 in relative entropy are ``exp(tilt * words)``, cut at the largest
-rate, with one multiplier a source.  It is the root of a monotone function, the
-words taken less the target; each step tries many tilts for all sources at once
-in one aggregation over the corpus' table of lengths.  Rates are then rounded to
-whole copies without moving a source's total by more than about one document.
+rate, with one multiplier a source.  The multipliers solve the convex dual problem,
+whose slope is the words taken less the target.  Newton steps find them for all sources
+at once: one aggregation over the corpus' table of lengths gives the words taken and
+their derivative.  Rates are then rounded to whole copies without moving a source's
+total by more than about one document.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from calibra.session import checkpointer
 
 UNIT = 1_000_000  # rates are rounded to millionths, so their sums are exact
 BUCKETS = 1024
-TRIED = 64  # tilts a source and step
+NEAR = 2e-6  # part of its target by which a source may miss it before rates become copies
 
 
 def source_key(source: Column) -> Column:
@@ -60,25 +61,48 @@ def tilted(size: Column, tilt: Column, most: int) -> Column:
     return F.round(F.least(F.exp(tilt * size), F.lit(float(most))) * UNIT).cast("long")
 
 
-def balance(sizes: DataFrame, wanted: DataFrame, most: int = 2, steps: int = 6) -> DataFrame:
-    """``wanted`` with the ``tilt`` of each source at which its documents' rates meet the target."""
+def balance(sizes: DataFrame, wanted: DataFrame, most: int = 2, steps: int = 60) -> DataFrame:
+    """``wanted`` with the ``tilt`` of each source at which its documents' rates meet the target.
+
+    A Newton step is taken on the logarithm of the words, which is nearly straight in the tilt.
+    Where it leaves the interval that holds the root, the interval is halved instead.  Sums are
+    exact, so reruns take the same steps.
+    """
     store = checkpointer(sizes.sparkSession)
-    shortest = sizes.filter("size > 0").groupBy("source").agg(F.min("size").alias("shortest"))
+
+    def exact(*factors):
+        product = F.lit(1).cast("decimal(38,0)")
+        for factor in factors:
+            product = (product * factor.cast("decimal(20,0)")).cast("decimal(38,0)")
+        return F.sum(product).cast("double")
+
+    n, size, tilt = F.col("n"), F.col("size"), F.col("tilt")
+    spread = sizes.filter("size > 0").groupBy("source").agg(F.min("size").alias("shortest"), exact(n, size, size).alias("squares"))
     ratio = F.greatest(F.try_divide("target", "source_size"), F.lit(1e-12))
     # At the tilt ``far`` the shortest texts are taken at the source's mean rate and all others beyond it,
     # so the root lies between 0 and there; a source without words has no tilt.
-    state = store(wanted.join(shortest, "source", "left").withColumns({
-        "far": F.coalesce(F.ln(ratio) / F.col("shortest"), F.lit(0.0)), "low": F.lit(0.0), "width": F.lit(1.0)}))
+    far = F.coalesce(F.ln(ratio) / F.col("shortest"), F.lit(0.0))
+    first = F.when(ratio >= most, far).otherwise(F.coalesce(F.ln(ratio) * F.col("source_size") / F.col("squares"), F.lit(0.0)))
+    state = store(wanted.join(spread, "source", "left").select(
+        "source", "source_size", "target", F.least(far, F.lit(0.0)).alias("low"), F.greatest(far, F.lit(0.0)).alias("high"),
+        first.alias("tilt"), (F.col("target") <= 0).alias("met")))
     for _ in range(steps):
-        tried = state.select("source", "target", "far", F.explode(F.transform(
-            F.sequence(F.lit(1), F.lit(TRIED - 1)), lambda k: F.col("low") + F.col("width") * k / TRIED)).alias("part"))
-        words = (F.col("n") * F.col("size")).cast("decimal(20,0)") * tilted(F.col("size"), F.col("far") * F.col("part"), most).cast("decimal(10,0)")
-        taken = sizes.join(tried, "source").groupBy("source", "target", "far", "part").agg(F.sum(words).cast("double").alias("words"))
-        short = (F.col("words") - F.col("target") * UNIT) * F.signum("far") < 0
-        below = taken.groupBy("source").agg(F.count_if(short).alias("below"))
-        state = store(state.join(below, "source").withColumns({
-            "low": F.col("low") + F.col("width") * F.col("below") / TRIED, "width": F.col("width") / TRIED}).drop("below"))
-    return state.select("source", "source_size", "target", (F.col("far") * (F.col("low") + F.col("width"))).alias("tilt"))
+        if state.filter("not met").isEmpty():
+            break
+        rate = tilted(size, tilt, most)
+        taken = (sizes.join(state.filter("not met").select("source", "tilt"), "source").groupBy("source")
+                 .agg((exact(n, size, rate) / UNIT).alias("words"),
+                      (exact(n, size, size, F.when(rate < most * UNIT, rate).otherwise(0)) / UNIT).alias("slope")))
+        words, target = F.col("words"), F.col("target")
+        low, high = F.when(words < target, tilt).otherwise(F.col("low")), F.when(words < target, F.col("high")).otherwise(tilt)
+        step = tilt + F.ln(target / words) * F.try_divide(words, "slope")
+        inside = F.coalesce((step > low) & (step < high), F.lit(False))
+        met = F.col("met") | (F.abs(words - target) <= NEAR * target)
+        state = store(state.join(taken, "source", "left").select(
+            "source", "source_size", "target", F.when(met, F.col("low")).otherwise(low).alias("low"),
+            F.when(met, F.col("high")).otherwise(high).alias("high"),
+            F.when(met, tilt).when(inside, step).otherwise((low + high) / 2).alias("tilt"), F.coalesce(met, F.lit(False)).alias("met")))
+    return state.select("source", "source_size", "target", "tilt")
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",

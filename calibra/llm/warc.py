@@ -32,6 +32,7 @@ HEADERS = {
 }
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload binary"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+HEAD_STEP = 512  # bytes inflated at once while looking for the end of a record's headers
 PIECE = 1 << 14
 PARTITION = 128 << 20  # bytes of small files read by one task
 
@@ -80,12 +81,17 @@ def write_warc(pages: DataFrame, folder: str, max_bytes: int = 1 << 30) -> int:
                     row = next(rows, None)
         yield pa.RecordBatch.from_arrays([pa.array([count])], ["n"])
 
-    rows = pages.select("record_id", "target_uri", "refers_to", "payload")
+    # In a fixed order, so that a repeated task cuts its files at the same records.
+    rows = pages.select("record_id", "target_uri", "refers_to", "payload").sortWithinPartitions("record_id", "target_uri", "payload")
     return rows.mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0
 
 
-def _inflated(file, wanted) -> Iterator[tuple[dict, bytes | None]]:
-    """Headers and block of every record that ``wanted`` accepts, in a file of gzip members."""
+def _inflated(file, wanted, payload: bool = True) -> Iterator[tuple[dict, bytes]]:
+    """Headers and block of every record that ``wanted`` accepts, in a file of gzip members.
+
+    A record is inflated little by little until its headers end.  What follows is passed over
+    where the record isn't wanted, or without ``payload``, if the member states its length.
+    """
     while len(fixed := file.read(10)) == 10:
         size, begin = None, file.tell() - 10
         if fixed[3] == 4:
@@ -96,28 +102,28 @@ def _inflated(file, wanted) -> Iterator[tuple[dict, bytes | None]]:
         if size is None:  # another writer's member: its end shows only once it is inflated
             file.seek(begin)
         inflate = zlib.decompressobj(-15 if size is not None else 31)
-        parts, head, check = [], None, 0
+        text, parts, head, keep, check = b"", [], None, False, 0
         while not inflate.eof:
-            piece = file.read(PIECE)
-            if not piece:
+            data = inflate.unconsumed_tail or file.read(PIECE)
+            found = inflate.decompress(data, 0 if head is not None else HEAD_STEP)
+            if not data and not found:
                 raise ValueError("the archive ends within a record")
-            parts.append(inflate.decompress(piece))
-            check = zlib.crc32(parts[-1], check)
-            if head is None and b"\r\n\r\n" in (text := b"".join(parts)):
+            check = zlib.crc32(found, check)
+            if head is not None:
+                parts += [found] if keep and payload else []
+            elif b"\r\n\r\n" in (text := text + found):
                 first, _, rest = text.partition(b"\r\n\r\n")
                 head = dict(re.findall(r"^([^:\r\n]+): *([^\r\n]*)", first.decode("utf-8", "replace"), re.M))
                 keep, parts = wanted(head), [rest]
-                if not keep and size is not None:
+                if size is not None and not (keep and payload):
                     break
-            elif head is not None and not keep:
-                parts = []
         if size is not None and inflate.eof:  # zlib itself checks the members of other writers
             file.seek(start + size)
             if file.read(4) != struct.pack("<I", check):
                 raise ValueError("a record of the archive is damaged")
         file.seek(start + size + 8 if size is not None else file.tell() - len(inflate.unused_data))
         if head and keep:
-            yield head, b"".join(parts)[:int(head.get("Content-Length", 0))]
+            yield head, b"".join(parts)[:int(head.get("Content-Length", 0))] if payload else b""
 
 
 class Files(InputPartition):
@@ -156,7 +162,8 @@ class WarcReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with store.open_input_file(path) as file:
-                for head, block in _inflated(file, lambda h: all(h.get(k) in values for k, values in self.tests)):
+                for head, block in _inflated(file, lambda h: all(h.get(k) in values for k, values in self.tests),
+                                             self.payload):
                     payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
                     if head.get("WARC-Type") == "revisit" or not self.payload:
                         payload = None

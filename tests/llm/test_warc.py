@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+import zlib
 
 import pytest
 
@@ -44,6 +46,36 @@ def test_filters_reach_the_reader(spark, tmp_path):
     assert warc.read_warc(spark, folder, payload=False).filter("payload is not null").count() == 0
 
 
+class _Counted:
+    """An inflating object that adds up what it gives out."""
+
+    total = 0
+
+    def __init__(self, real):
+        self.real = real
+
+    def __getattr__(self, name):
+        return getattr(self.real, name)
+
+    def decompress(self, *args):
+        out = self.real.decompress(*args)
+        _Counted.total += len(out)
+        return out
+
+
+def test_only_headers_of_unwanted_records_are_inflated(monkeypatch):
+    records = [{"record_id": str(i), "target_uri": "u", "refers_to": None, "payload": b"some text " * 2000} for i in range(50)]
+    archive = b"".join(map(warc._record, records))
+    real = zlib.decompressobj
+    monkeypatch.setattr(warc.zlib, "decompressobj", lambda bits: _Counted(real(bits)))
+    for wanted, payload, n, most in ((lambda h: False, True, 0, 1024), (lambda h: True, False, 50, 1024),
+                                     (lambda h: h["WARC-Record-ID"] == "7", True, 1, 1500), (lambda h: True, True, 50, 21_000)):
+        _Counted.total = 0
+        assert len(list(warc._inflated(io.BytesIO(archive), wanted, payload))) == n
+        assert _Counted.total <= 50 * most
+    assert _Counted.total > 50 * 20_000
+
+
 def test_members_without_lengths_and_empty_folders(spark, tmp_path):
     block = b"some text"
     record = b"WARC/1.0\r\nWARC-Type: %s\r\nContent-Length: 9\r\n\r\n" + block + b"\r\n\r\n"
