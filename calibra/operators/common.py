@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calibra.session import checkpointer
+
 # Most bytes a side may have to be broadcast, measured as JSON text.
 BROADCAST_MAX_BYTES = 256 << 20
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Cache a side and broadcast it only when its measured size is within bounds.
+    """Store a side in the checkpoint folder and broadcast it only when its measured size is within bounds.
 
-    Beyond the bound the side is returned as is and the join stays a shuffle
-    join (adaptive execution may still split skewed partitions).
+    Beyond the bound the join stays a shuffle join (adaptive execution may still split
+    skewed partitions).
     """
-    cached = df.cache()
-    size = cached.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_bytes:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    stored = checkpointer(df.sparkSession)(df)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calibra.operators.common import broadcast_if_small
+from calibra.session import checkpointer
 
 c = F.col
 
@@ -64,7 +65,6 @@ def first_k_cut(keys: DataFrame, group: list[str], k_of_n) -> DataFrame:
             .withColumn("k", k_of_n(c("n"))))
     bounds = (hist.filter((c("upto") - c("cnt") < c("k")) & (c("k") <= c("upto")))
               .select(*group, "b", (c("k") - (c("upto") - c("cnt"))).alias("need")))
-    bounds = broadcast_if_small(bounds)
     edge = (keys.withColumn("b", bucket).join(bounds, [*group, "b"])
             .withColumn("r", F.row_number().over(Window.partitionBy(*group).orderBy("o", *ID_COLS)))
             .filter(c("r") == c("need")))
@@ -72,8 +72,12 @@ def first_k_cut(keys: DataFrame, group: list[str], k_of_n) -> DataFrame:
 
 
 def choose_first_k(rows: DataFrame, group: list[str], k_of_n, flag: str = "chosen") -> DataFrame:
-    """Flag exactly k_of_n(n) rows per group with the smallest (o, text_id, pos)."""
-    cuts = broadcast_if_small(first_k_cut(rows.select(*group, "o", *ID_COLS), group, k_of_n))
+    """Flag exactly k_of_n(n) rows per group with the smallest (o, text_id, pos).
+
+    The narrow keys are stored, so the rows behind them are made once for the cuts and once for the result.
+    """
+    keys = checkpointer(rows.sparkSession)(rows.select(*group, "o", *ID_COLS))
+    cuts = broadcast_if_small(first_k_cut(keys, group, k_of_n))
     joined = rows.join(cuts, group, "left")
     chosen = F.struct(c("o"), c("text_id"), c("pos")) <= F.struct(c("cut_o"), c("cut_id"), c("cut_pos"))
     return joined.withColumn(flag, F.coalesce(chosen, F.lit(False))).drop("cut_o", "cut_id", "cut_pos")

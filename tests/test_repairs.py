@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -47,11 +48,10 @@ def test_overall_share_is_exact_for_large_sets(spark):
 
 def test_feature_ids_keep_all_their_bits():
     ids = [1234567890123456789, -6543210987654321001]
-    rows = [("a", "1", 1, ids[0], 2.0), ("b", "-1", 2, ids[1], 1.0), ("c", "1", 3, 0, None)]
-    fitted = training._fit_group(pd.DataFrame(rows, columns=["occ", "label", "rank", "feat", "val"]),
-                                 pd.DataFrame({"folds": [3], "cost": [1.0]}))
-    assert set(fitted["feature"].dropna()) == set(ids)
-    assert fitted["feature"].isna().sum() == 3
+    rows = pd.DataFrame([("a", "1", 1, [ids[0]] * 2), ("b", "-1", 2, [ids[1]]), ("c", "1", 3, None)], columns=["occ", "label", "rank", "hashes"])
+    packed = training._products(("Q", 1, 0), rows).iloc[0]
+    assert np.frombuffer(packed["feature"], np.int64).tolist() == sorted(ids)
+    assert np.frombuffer(packed["products"], np.float32).tolist() == [4, 0, 0, 0, 1, 0, 0, 0, 0]
 
 
 def test_only_written_records_return_and_names_stay_text(spark, tmp_path):
