@@ -24,7 +24,7 @@ from calibra.llm.huffman import BLOCK, Code, code_lengths
 from calibra.session import run_folder
 
 BATCH = 1 << 20  # ids coded at once, a multiple of BLOCK
-MEMO = 100_000  # pieces and words whose ids a task remembers, some 300 bytes each
+MEMO = 300_000  # pieces and words whose ids a task remembers, some 300 bytes each
 
 # Places at which no token of the byte-level vocabularies reaches across.
 CUT = re.compile(r"(?<=\S)(?= )|(?<=[A-Za-z])(?=[.,\n])|(?<=\S\n)(?=[A-Za-z])")
