@@ -1,14 +1,18 @@
 """Removal of long byte strings that an earlier document has too.
 
-Every window of 50 bytes goes to the bucket of its anchor, the smallest hash of
-the 16-byte strings in it, so equal windows meet in one bucket whichever
-documents they are in.  Neighbouring windows with one anchor travel as one
-short string.  A bucket is thus a collection of short strings, whose repeated
-windows the column-wise BWT construction finds.
-
-Strings that many documents of a task share are settled there: all but those
-in the smallest document are repeats already, and only these go on to the
-bucket.  So a passage found everywhere reaches its bucket once a task.
+The texts are stored once, packed into chunks.  Three exchanges follow, and none
+but the last two carries text:
+
+1. Every window of 50 bytes has a mark, the smallest hash of the 32-byte strings
+   in it; equal windows have equal marks.  Four bytes of each mark tell which
+   marks occur twice.  Windows with any other mark can't repeat and are done.
+2. The remaining windows go to the bucket of their anchor, the smallest hash of
+   the 16-byte strings in them.  Neighbouring windows with one anchor travel as
+   one short string, and the column-wise BWT construction finds a bucket's
+   repeated windows.  Strings that many documents of a chunk share are settled
+   there: all but those in the smallest document are repeats already, and only
+   these go on.  So a passage found everywhere reaches its bucket once a chunk.
+3. What was found returns to the chunks, which cut it out.
 """
 
 from __future__ import annotations
@@ -17,14 +21,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calibra.llm.collection_bwt import SPAN, packed, repeated_windows
+from calibra.session import run_folder
 
 GRAM = 16
 RUN = 40  # most windows in one short string
-CHUNK = 1 << 21  # bytes of text handled at once in a task
+CHUNK = 1 << 22  # bytes of text stored together, and handled at once in a task
 LAST = (1 << 63) - 1
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
@@ -53,17 +59,33 @@ def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(int(size.sum())) + np.repeat(start - ahead, size)
 
 
-def short_strings(data: np.ndarray, doc: np.ndarray, end: np.ndarray):
-    """Runs of windows with one anchor: start, number of windows and anchor; none leaves its document.
+def _windows(data: np.ndarray, end: np.ndarray):
+    """Hashes of all 16-byte strings, and which windows stay within their document."""
+    return _hashes(data), np.arange(len(data) - SPAN + 1) + SPAN <= end[:len(data) - SPAN + 1]
 
-    ``doc`` and ``end`` are the number and the end of every byte's document.
+
+def _marks(h: np.ndarray, inside: np.ndarray):
+    """Distinct marks of the windows inside a document, sorted; whether each comes from several places; each window's mark."""
+    double = (h[:-GRAM] * ODD[3]) ^ h[GRAM:]
+    mark = _lowest((double ^ double >> np.uint64(31)) * ODD[4], SPAN - 2 * GRAM + 1)[inside]
+    new = np.ones(len(mark), bool)
+    new[1:] = mark[1:] != mark[:-1]
+    # Lowest hashes crowd at the lower end: spread them again.
+    marks, which, times = np.unique(mark[new] * ODD[6] ^ mark[new] >> np.uint64(29), return_inverse=True, return_counts=True)
+    return marks, times > 1, which[np.cumsum(new) - 1]
+
+
+def _edges(marks: np.ndarray, buckets: int) -> np.ndarray:
+    """Where each bucket's share of the sorted marks begins, by their upper half."""
+    return np.searchsorted((marks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+
+
+def short_strings(data: np.ndarray, doc: np.ndarray, h: np.ndarray, inside: np.ndarray):
+    """Runs of wanted windows with one anchor: start, number of windows, anchor and a hash of the whole.
+
+    ``doc`` is the number of every byte's document, ``inside`` tells which windows are wanted.
     """
-    if len(data) < SPAN:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
-    h = _hashes(data)
     anchor = _lowest(h, SPAN - GRAM + 1)
-    at = np.arange(len(anchor))
-    inside = at + SPAN <= end[:len(anchor)]
     new = np.ones(len(anchor), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:len(anchor)] != doc[:len(anchor) - 1]) | (inside[1:] != inside[:-1])
     start = np.flatnonzero(new)
@@ -100,10 +122,9 @@ def _settle(data: np.ndarray, start: np.ndarray, size: np.ndarray, own: np.ndarr
     return out
 
 
-def _mark_rows(order, text_hash, start, end) -> pa.RecordBatch:
+def _mark_rows(chunk, start, end) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(x, pa.int64()) for x in (order, text_hash, start.astype(np.int64) << 32 | end)],
-        ["ord", "text_hash", "mark"])
+        [pa.array(chunk, pa.int64()), pa.array(start.astype(np.int64) << 32 | end, pa.int64())], ["chunk", "mark"])
 
 
 def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray):
@@ -114,65 +135,134 @@ def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray):
     return doc[first], start[first], end[np.append(first[1:], len(start)) - 1] if len(first) else end
 
 
-def _cut(batches: Iterator[pa.RecordBatch], buckets: int, chunk: int) -> Iterator[pa.RecordBatch]:
-    """Per chunk of text: settled marks (bucket -1 and below), and the strings for each bucket."""
-    def chunks():
-        held, size = [], 0
-        for batch in batches:
-            for order, text_hash, text in zip(*(batch.column(i) for i in range(3))):
-                view = np.frombuffer(text.as_buffer(), np.uint8)
-                for a in range(0, max(1, len(view) - SPAN + 1), chunk):
-                    held.append((order.as_py(), text_hash.as_py(), a, view[a:a + chunk + SPAN - 1]))
-                    size += len(held[-1][3])
-                    if size >= chunk:
-                        yield held
-                        held, size = [], 0
-        if held:
-            yield held
-
-    for number, held in enumerate(chunks()):
-        order, text_hash, base = (np.array([x[i] for x in held], np.int64) for i in range(3))
-        length = np.array([len(x[3]) for x in held])
-        data = np.concatenate([x[3] for x in held])
-        doc = np.repeat(np.arange(len(held)), length)
-        stop = np.cumsum(length)
-        start, size, anchor, own = short_strings(data, doc, stop[doc])
-        of = doc[start]
-        done = _settle(data, start, size, own, order[of])
-        offset = base - (stop - length)  # from a place in the chunk to one in the text
-        d, a, b = _joined(of[done], start[done] + offset[of[done]], start[done] + offset[of[done]] + size[done] + SPAN - 1)
-        for lo in range(0, len(d), 1 << 16):
-            s = slice(lo, lo + (1 << 16))
-            blob = np.stack((order[d[s]], text_hash[d[s]], a[s] << 32 | b[s]))
+def _store(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Texts one after the other, some ``size`` bytes a row; a longer text has a row of its own."""
+    task, number = TaskContext.get().partitionId(), 0
+    keys, texts, held = [], [], 0
+
+    def row() -> pa.RecordBatch:
+        data = b"".join(texts)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([task << 32 | number], pa.int64()), pa.array([keys], pa.list_(kind)),
+             pa.array([[len(x) for x in texts]], pa.list_(pa.int64())), pa.array([pa.compress(data, "zstd", asbytes=True)], pa.binary())],
+            ["chunk", "keys", "lengths", "data"])
+
+    for batch in batches:
+        kind = batch.schema.field(0).type
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py()
+            if texts and held + len(text) > size:
+                yield row()
+                keys, texts, held, number = [], [], 0, number + 1
+            keys.append(key)
+            texts.append(text)
+            held += len(text)
+    if texts:
+        yield row()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]):
+    """Number, keys, lengths, text and further column of every stored row."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            chunk, keys, lengths, data, *more = (batch.column(c)[i] for c in range(batch.num_columns))
+            lengths = lengths.values.to_numpy(zero_copy_only=False)
+            text = pa.decompress(data.as_py(), int(lengths.sum()), "zstd", asbytes=True)
+            yield chunk.as_py(), keys.values, lengths, text, *more
+
+
+def _parts(lengths: np.ndarray, text: bytes, size: int):
+    """Slices of a chunk that together hold each of its windows once: number, start, bytes, and their documents' numbers and ends."""
+    stop = np.cumsum(lengths)
+    for number, a in enumerate(range(0, len(text) - SPAN + 1, size)):
+        b = min(a + size + SPAN - 1, len(text))
+        first, last = np.searchsorted(stop, [a, b - 1], side="right")
+        ends = np.minimum(stop[first:last + 1], b) - a
+        of = np.repeat(np.arange(first, last + 1), np.diff(ends, prepend=0))
+        yield number, a, np.frombuffer(text, np.uint8, b - a, a), of, stop[of] - a
+
+
+def _send_marks(batches: Iterator[pa.RecordBatch], buckets: int, size: int) -> Iterator[pa.RecordBatch]:
+    """31 bits of every distinct mark of a part, and one bit: found in several places of the part."""
+    for chunk, _, lengths, text in _chunks(batches):
+        for part, _, data, _, end in _parts(lengths, text, size):
+            marks, twice, _ = _marks(*_windows(data, end))
+            short = (marks.astype(np.uint32) << np.uint32(1)) | twice
+            edges = _edges(marks, buckets)
+            filled = np.flatnonzero(np.diff(edges))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([-1 - (number + lo) % buckets], pa.int32()), pa.array([blob.tobytes()], pa.binary())], ["bucket", "data"])
-        start, size, anchor, of = start[~done], size[~done], anchor[~done], of[~done]
-        bucket = (anchor % np.uint64(buckets)).astype(np.int32)
-        by = np.argsort(bucket, kind="stable")
-        edges = np.searchsorted(bucket[by], np.arange(buckets + 1))
-        names, rows = [], []
-        for k in np.flatnonzero(np.diff(edges)):
-            mine = by[edges[k]:edges[k + 1]]
-            n = size[mine] + SPAN - 1
-            docs, who = np.unique(of[mine], return_inverse=True)
-            parts = (np.array([len(mine), len(docs)], np.int64), order[docs], text_hash[docs], who.astype(np.int32),
-                     (start[mine] + offset[of[mine]]).astype(np.int64),
-                     n.astype(np.uint8), data[_ranges(start[mine], n)])
-            names.append(k)
-            rows.append(pa.compress(b"".join(x.tobytes() for x in parts), "zstd", asbytes=True)
-                        + np.int64(sum(x.nbytes for x in parts)).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(rows, pa.binary())], ["bucket", "data"])
+                [pa.array(filled, pa.int32()), pa.array(np.full(len(filled), chunk), pa.int64()),
+                 pa.array(np.full(len(filled), part), pa.int32()),
+                 pa.array([short[edges[k]:edges[k + 1]].tobytes() for k in filled], pa.binary())], ["bucket", "chunk", "part", "data"])
+
+
+def _found_twice(table: pa.Table) -> pa.Table:
+    """Per part, one bit for each of its marks in a bucket: found in several places, whichever they are."""
+    sent = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["data"]]
+    short = np.concatenate(sent)
+    by = np.argsort(short >> np.uint32(1))
+    mark = short[by] >> np.uint32(1)
+    same = np.concatenate(([False], mark[1:] == mark[:-1], [False]))
+    twice = np.empty(len(short), bool)
+    twice[by] = same[1:] | same[:-1]
+    twice |= (short & np.uint32(1)).astype(bool)
+    bits = np.split(twice, np.cumsum([len(x) for x in sent])[:-1])
+    return (table.select(["bucket", "chunk", "part"]).append_column("data", pa.array([np.packbits(x).tobytes() for x in bits], pa.binary()))
+            .filter(pa.array([bool(x.any()) for x in bits])))
+
+
+def _cut(batches: Iterator[pa.RecordBatch], mark_buckets: int, buckets: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Per part of a chunk: settled repeats (bucket -1 and below), and the strings for each bucket."""
+    for chunk, keys, lengths, text, answers in _chunks(batches):
+        order = keys.cast(pa.int64()).fill_null(LAST).to_numpy(zero_copy_only=False)
+        twice = {(x["part"], x["bucket"]): x["data"] for x in answers.as_py()}
+        for part, base, data, doc, end in _parts(lengths, text, size):
+            h, inside = _windows(data, end)
+            marks, wanted, which = _marks(h, inside)
+            edges = _edges(marks, mark_buckets)
+            wanted[:] = False
+            for k in np.flatnonzero(np.diff(edges)):
+                if (bits := twice.get((part, k))) is not None:
+                    wanted[edges[k]:edges[k + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=edges[k + 1] - edges[k])
+            inside[inside] = wanted[which]
+            if inside.any():
+                yield from _strings(chunk, base, data, doc, order, h, inside, buckets)
+
+
+def _strings(chunk: int, base: int, data, doc, order, h, inside, buckets: int) -> Iterator[pa.RecordBatch]:
+    start, size, anchor, own = short_strings(data, doc, h, inside)
+    of = doc[start]
+    done = _settle(data, start, size, own, order[of])
+    _, a, b = _joined(of[done], start[done] + base, start[done] + base + size[done] + SPAN - 1)
+    names, rows = [], []
+    if len(a):
+        names.append(-1 - chunk % buckets)
+        rows.append(np.concatenate(([chunk], a << 32 | b)).tobytes())
+    start, size, anchor, of = start[~done], size[~done], anchor[~done], of[~done]
+    bucket = (anchor % np.uint64(buckets)).astype(np.int32)
+    by = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[by], np.arange(buckets + 1))
+    for k in np.flatnonzero(np.diff(edges)):
+        mine = by[edges[k]:edges[k + 1]]
+        n = size[mine] + SPAN - 1
+        docs, who = np.unique(of[mine], return_inverse=True)
+        parts = (np.array([len(mine), len(docs), chunk], np.int64), order[docs], start[mine] + base, who.astype(np.int32),
+                 n.astype(np.uint8), data[_ranges(start[mine], n)])
+        names.append(k)
+        rows.append(pa.compress(b"".join(x.tobytes() for x in parts), "zstd", asbytes=True)
+                    + np.int64(sum(x.nbytes for x in parts)).tobytes())
+    yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(rows, pa.binary())], ["bucket", "data"])
 
 
 def _unpack(row: bytes):
     raw = pa.decompress(row[:-8], int(np.frombuffer(row[-8:], np.int64)[0]), "zstd", asbytes=True)
-    n, docs = np.frombuffer(raw, np.int64, 2)
-    at, out = 16, []
-    for kind, count in ((np.int64, docs), (np.int64, docs), (np.int32, n), (np.int64, n), (np.uint8, n)):
+    n, docs, chunk = np.frombuffer(raw, np.int64, 3)
+    at, out = 24, []
+    for kind, count in ((np.int64, docs), (np.int64, n), (np.int32, n), (np.uint8, n)):
         out.append(np.frombuffer(raw, kind, count, at))
         at += out[-1].nbytes
-    order, text_hash, who, start, length = out
-    return order[who], text_hash[who], start, length.astype(np.int64), np.frombuffer(raw, np.uint8, offset=at)
+    order, start, who, length = out
+    return order[who], np.full(n, chunk), start, length.astype(np.int64), np.frombuffer(raw, np.uint8, offset=at)
 
 
 def _in_two(key: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -205,41 +295,41 @@ def _may_repeat(data: np.ndarray, length: np.ndarray, order: np.ndarray) -> np.n
 
 
 def _meet(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Marks of one bucket."""
+    """Repeats in one bucket."""
     if table["bucket"][0].as_py() < 0:
         for row in table["data"]:
-            order, text_hash, mark = np.frombuffer(row.as_py(), np.int64).reshape(3, -1)
-            yield _mark_rows(order, text_hash, mark >> 32, mark & 0xFFFFFFFF)
+            chunk, *_ = mark = np.frombuffer(row.as_py(), np.int64)
+            yield _mark_rows(np.full(len(mark) - 1, chunk), mark[1:] >> 32, mark[1:] & 0xFFFFFFFF)
         return
-    parts = []
-    for row in table["data"]:
-        parts.append(_unpack(row.as_py()))
-    order, text_hash, start, length, data = (np.concatenate(x) for x in zip(*parts))
+    order, chunk, start, length, data = (np.concatenate(x) for x in zip(*(_unpack(row.as_py()) for row in table["data"])))
     shared = _may_repeat(data, length, order)
     data = data[_ranges((np.cumsum(length) - length)[shared], length[shared])]
-    order, text_hash, start, length = order[shared], text_hash[shared], start[shared], length[shared]
+    order, chunk, start, length = order[shared], chunk[shared], start[shared], length[shared]
     found = repeated_windows(data, length, order)
     if len(found):
         end = np.cumsum(length)
         of = np.searchsorted(end, found, side="right")
         at = found - (end - length)[of] + start[of]
         d, a, b = _joined(of, at, at + SPAN)
-        yield _mark_rows(order[d], text_hash[d], a, b)
+        yield _mark_rows(chunk[d], a, b)
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    for batch in batches:
+    for _, keys, lengths, text, marks in _chunks(batches):
+        mark = np.sort(marks.values.to_numpy(zero_copy_only=False)) if marks.is_valid else np.empty(0, np.int64)
+        stop = np.cumsum(lengths)
+        start, end = mark >> 32, mark & 0xFFFFFFFF
+        doc = np.searchsorted(stop, start, side="right")
+        doc, a, b = _joined(doc, start, np.maximum.accumulate(end))
+        edges = np.searchsorted(doc, np.arange(len(stop) + 1))
         spans, kept = [], []
-        for text, marks in zip(batch.column("text"), batch.column("marks")):
-            text, mark = text.as_py(), np.sort(marks.values.to_numpy(zero_copy_only=False)) if marks.is_valid else np.empty(0, np.int64)
-            start, end = mark >> 32, np.maximum.accumulate(mark & 0xFFFFFFFF)
-            _, a, b = _joined(np.zeros(len(mark)), start, end)
-            spans.append([{"start": x, "end": y} for x, y in zip(a.tolist(), b.tolist())])
-            kept.append(b"".join(text[x:y] for x, y in zip([0, *b.tolist()], [*a.tolist(), len(text)])))
+        for i, (lo, hi) in enumerate(zip((stop - lengths).tolist(), stop.tolist())):
+            x, y = a[edges[i]:edges[i + 1]].tolist(), b[edges[i]:edges[i + 1]].tolist()
+            spans.append([{"start": p - lo, "end": q - lo} for p, q in zip(x, y)])
+            kept.append(b"".join(text[p:q] for p, q in zip([lo, *y], [*x, hi])))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([len(x) for x in batch.column("text").to_pylist()], pa.int64()),
-             pa.array(spans, spans_type), pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
+            [keys, pa.array(lengths, pa.int64()), pa.array(spans, spans_type), pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", chunk: int = CHUNK) -> DataFrame:
@@ -249,22 +339,29 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", chu
     document with a smaller key, judged on the texts as given.  The key must be
     a whole number; null comes after all others.  Rows with equal keys count as
     one document and take nothing from each other.  A null text is empty.
-    ``chunk`` is how many bytes of text a task handles at once.
+    ``chunk`` is how many bytes of text are stored together and handled at once.
     """
     spark = docs.sparkSession
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    content = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("ord"),
-                       F.xxhash64(content).alias("text_hash"), content.alias("text"))
-    strings = rows.select("ord", "text_hash", "text").mapInArrow(lambda x: _cut(x, buckets, chunk), "bucket int, data binary")
+    mark_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * mark_buckets
+    kind = docs.schema[key].dataType.simpleString()
+    folder = f"{run_folder(spark, 'repeats')}/texts"
+    (docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+     .mapInArrow(lambda x: _store(x, chunk), f"chunk long, keys array<{kind}>, lengths array<long>, data binary")
+     .write.option("compression", "none").parquet(folder))
+    texts = spark.read.parquet(folder)
+
+    twice = (texts.mapInArrow(lambda x: _send_marks(x, mark_buckets, chunk), "bucket int, chunk long, part int, data binary")
+             .groupBy("bucket").applyInArrow(_found_twice, "bucket int, chunk long, part int, data binary")
+             .groupBy("chunk").agg(F.collect_list(F.struct("part", "bucket", "data")).alias("answers")))
+    strings = (texts.join(twice, "chunk").select(*texts.columns, "answers")
+               .mapInArrow(lambda x: _cut(x, mark_buckets, buckets, chunk), "bucket int, data binary"))
 
     def meet(table: pa.Table) -> pa.Table:
-        schema = pa.schema([("ord", pa.int64()), ("text_hash", pa.int64()), ("mark", pa.int64())])
-        return pa.Table.from_batches(list(_meet(table)), schema)
-
-    marks = (strings.groupBy("bucket").applyInArrow(meet, "ord long, text_hash long, mark long")
-             .groupBy("ord", "text_hash").agg(F.collect_list("mark").alias("marks")))
-    cleaned = rows.join(marks, ["ord", "text_hash"], "left").select("id", "text", "marks").mapInArrow(
-        _clean, f"id {docs.schema[key].dataType.simpleString()}, n_bytes long, "
-                "spans array<struct<start: long, end: long>>, kept binary")
+        return pa.Table.from_batches(list(_meet(table)), pa.schema([("chunk", pa.int64()), ("mark", pa.int64())]))
+
+    found = (strings.groupBy("bucket").applyInArrow(meet, "chunk long, mark long")
+             .groupBy("chunk").agg(F.collect_list("mark").alias("marks")))
+    cleaned = texts.join(found, "chunk", "left").select(*texts.columns, "marks").mapInArrow(
+        _clean, f"id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     return cleaned.withColumnRenamed("id", key)
