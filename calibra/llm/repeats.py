@@ -81,7 +81,7 @@ def _edges(marks: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def short_strings(data: np.ndarray, doc: np.ndarray, h: np.ndarray, inside: np.ndarray):
-    """Runs of wanted windows with one anchor: start, number of windows, anchor and a hash of the whole.
+    """Runs of wanted windows with one anchor: start, number of windows and anchor.
 
     ``doc`` is the number of every byte's document, ``inside`` tells which windows are wanted.
     """
@@ -95,18 +95,23 @@ def short_strings(data: np.ndarray, doc: np.ndarray, h: np.ndarray, inside: np.n
     which = np.repeat(np.arange(len(start)), parts)
     skip = RUN * (np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts))
     start, size = start[which] + skip, np.minimum(size[which] - skip, RUN)
-    # The string's own hash, from 16-byte hashes that together cover it.
+    return start, size, anchor[start]
+
+
+def _whole_hash(h: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A hash of each string, from 16-byte hashes that together cover it."""
     last = start + size + SPAN - 1 - GRAM
     own = h[last] * ODD[5] ^ size.astype(np.uint64)
     for k in range(6):
         here = np.minimum(start + GRAM * k, last)
         own = (own ^ h[here]) * ODD[k]
         own ^= own >> np.uint64(31)
-    return start, size, anchor[start], own
+    return own
 
 
-def _settle(data: np.ndarray, start: np.ndarray, size: np.ndarray, own: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Which strings occur in a document of smaller order among these; hash matches are checked byte by byte."""
+def _settle(data: np.ndarray, h: np.ndarray, start: np.ndarray, size: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Which strings occur whole in a document of smaller order among these; hash matches are checked byte by byte."""
+    own = _whole_hash(h, start, size)
     by = np.lexsort((order, own))
     first = np.concatenate(([True], own[by][1:] != own[by][:-1])) if len(by) else np.empty(0, bool)
     lead = np.repeat(by[first], np.diff(np.append(np.flatnonzero(first), len(by))))
@@ -230,9 +235,9 @@ def _cut(batches: Iterator[pa.RecordBatch], mark_buckets: int, buckets: int, siz
 
 
 def _strings(chunk: int, base: int, data, doc, order, h, inside, buckets: int) -> Iterator[pa.RecordBatch]:
-    start, size, anchor, own = short_strings(data, doc, h, inside)
+    start, size, anchor = short_strings(data, doc, h, inside)
     of = doc[start]
-    done = _settle(data, start, size, own, order[of])
+    done = _settle(data, h, start, size, order[of])
     _, a, b = _joined(of[done], start[done] + base, start[done] + base + size[done] + SPAN - 1)
     names, rows = [], []
     if len(a):
@@ -276,14 +281,14 @@ def _in_two(key: np.ndarray, order: np.ndarray) -> np.ndarray:
     return out
 
 
-def _may_repeat(data: np.ndarray, length: np.ndarray, order: np.ndarray) -> np.ndarray:
+def _may_repeat(h: np.ndarray, start: np.ndarray, length: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Strings that can have a window in common with another document's.
 
     A window has at least 17 bytes on one side of its anchor, so the anchor with
     the 16 bytes before it or after it must be found in both documents.  A string
     can contain its anchor more than once, and a window any of these.
     """
-    h, start, n = _hashes(data), np.cumsum(length) - length, length - GRAM + 1
+    n = length - GRAM + 1
     places = _ranges(start, n)
     lowest = h[places] == np.repeat(np.minimum.reduceat(h[places], np.cumsum(n) - n), n)
     anchor, of = places[lowest], np.repeat(np.arange(len(n)), n)[lowest]
@@ -302,9 +307,13 @@ def _meet(table: pa.Table) -> Iterator[pa.RecordBatch]:
             yield _mark_rows(np.full(len(mark) - 1, chunk), mark[1:] >> 32, mark[1:] & 0xFFFFFFFF)
         return
     order, chunk, start, length, data = (np.concatenate(x) for x in zip(*(_unpack(row.as_py()) for row in table["data"])))
-    shared = _may_repeat(data, length, order)
-    data = data[_ranges((np.cumsum(length) - length)[shared], length[shared])]
-    order, chunk, start, length = order[shared], chunk[shared], start[shared], length[shared]
+    begin, h = np.cumsum(length) - length, _hashes(data)
+    done = _settle(data, h, begin, length - SPAN + 1, order)
+    yield _mark_rows(chunk[done], start[done], start[done] + length[done])
+    rest = np.flatnonzero(~done)
+    rest = rest[_may_repeat(h, begin[rest], length[rest], order[rest])]
+    data = data[_ranges(begin[rest], length[rest])]
+    order, chunk, start, length = order[rest], chunk[rest], start[rest], length[rest]
     found = repeated_windows(data, length, order)
     if len(found):
         end = np.cumsum(length)
