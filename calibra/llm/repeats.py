@@ -220,7 +220,7 @@ def _cut(batches: Iterator[pa.RecordBatch], mark_buckets: int, buckets: int, siz
     """Per part of a chunk: settled repeats (bucket -1 and below), and the strings for each bucket."""
     for chunk, keys, lengths, text, answers in _chunks(batches):
         order = keys.cast(pa.int64()).fill_null(LAST).to_numpy(zero_copy_only=False)
-        twice = {(x["part"], x["bucket"]): x["data"] for x in answers.as_py()}
+        twice = {(x["part"], x["bucket"]): x["data"] for x in answers.as_py() or ()}
         for part, base, data, doc, end in _parts(lengths, text, size):
             h, inside = _windows(data, end)
             marks, wanted, which = _marks(h, inside)
@@ -363,7 +363,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", chu
     twice = (texts.mapInArrow(lambda x: _send_marks(x, mark_buckets, chunk), "bucket int, chunk long, part int, data binary")
              .groupBy("bucket").applyInArrow(_found_twice, "bucket int, chunk long, part int, data binary")
              .groupBy("chunk").agg(F.collect_list(F.struct("part", "bucket", "data")).alias("answers")))
-    strings = (texts.join(twice, "chunk").select(*texts.columns, "answers")
+    # A left join, as below: both then read the same exchange of the texts.
+    strings = (texts.join(twice, "chunk", "left").select(*texts.columns, "answers")
                .mapInArrow(lambda x: _cut(x, mark_buckets, buckets, chunk), "bucket int, data binary"))
 
     def meet(table: pa.Table) -> pa.Table:
