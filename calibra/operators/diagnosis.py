@@ -63,6 +63,29 @@ def true_pvalue_bins(summary: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n")))
 
 
+def validity_by_calibration_size(distribution: DataFrame, records: DataFrame, tests: DataFrame, level: float = 0.2) -> DataFrame:
+    """Error rate and miscalibration by class and size of the calibration sets, in powers of ten.
+
+    ``distribution`` comes from true_pvalue_distribution, ``records`` has qhts, label and
+    title, and ``tests`` the distinct qhts, splitSeed and title of test molecules; the others
+    are training, dealt evenly to the folds.
+    """
+    models = distribution.groupBy(*MODEL_KEY, "label").agg(
+        F.first("n").alias("n"), F.avg("gap").alias("gap"),
+        F.max(F.when(c("eval") == level, F.round(c("share") * c("n")))).alias("errors"))
+    titles = records.select("qhts", "label", "title").distinct()
+    known = titles.groupBy("qhts", "label").agg(F.count("*").alias("known"))
+    tested = titles.join(tests, ["qhts", "title"]).groupBy("qhts", "splitSeed", "label").agg(F.count("*").alias("tested"))
+    training = F.coalesce("known", F.lit(0)) - F.coalesce("tested", F.lit(0))
+    size = F.when(c("folds") >= 1, F.floor(training / c("folds"))).otherwise(0).cast("long")
+    size_from = F.when(c("size") == 0, 0).otherwise(F.rpad(F.lit("1"), F.length(c("size").cast("string")), "0").cast("long"))
+    off = F.avg("gap")
+    return (models.join(known, ["qhts", "label"], "left").join(tested, ["qhts", "splitSeed", "label"], "left")
+            .withColumn("size", size).groupBy("label", size_from.cast("long").alias("size_from"))
+            .agg(F.count("*").alias("n_models"), F.sum("n").alias("n_rows"), (F.sum("errors") / F.sum("n")).alias("error"),
+                 F.when(F.abs(off) < NO_SPREAD, 0.0).otherwise(off).alias("miscalibration")))
+
+
 def suspect_labels(clean: DataFrame, level: float = 0.2) -> DataFrame:
     """Per molecule and recorded class, the models whose region at ``level`` holds only the other class."""
     own = F.when(c("label") == "1", c("p1")).otherwise(c("p0"))

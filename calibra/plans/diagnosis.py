@@ -11,7 +11,7 @@ from calibra.operators import metrics as M
 from calibra.operators import molecules as MO
 from calibra.plans.grid import PARAM_GRID_SQL, grid
 from calibra.plans.metrics import MISCAL_SIGNED_SQL, clean_cte
-from calibra.plans.records import records, signature_sql
+from calibra.plans.records import SDF_RECORDS_SQL, records, signature_sql
 from calibra.session import checkpointer
 from calibra.sources.tables import read_table
 
@@ -44,6 +44,14 @@ def pvalue_uniformity(spark: SparkSession, base: str) -> DataFrame:
     return D.true_pvalue_distribution(D.true_pvalue_bins(M.level_summary(_clean(spark, base), levels)), levels)
 
 
+def validity_by_calibration_size(spark: SparkSession, base: str) -> DataFrame:
+    """Whether models with few calibration molecules a fold and class are less valid."""
+    levels = epsilon_grid()
+    distribution = D.true_pvalue_distribution(D.true_pvalue_bins(M.level_summary(_clean(spark, base), levels)), levels)
+    tests = read_table(spark, base, "pvalues").select("qhts", "splitSeed", c("molID").alias("title")).distinct()
+    return D.validity_by_calibration_size(distribution, records(spark, base).withColumn("qhts", F.upper("name")), tests)
+
+
 def suspect_labels(spark: SparkSession, base: str) -> DataFrame:
     """Molecules whose recorded class many models contradict with confidence."""
     return D.suspect_labels(_clean(spark, base))
@@ -119,3 +127,14 @@ SIGNATURE_OVERLAP_SQL = (
     "LEFT JOIN t ON t.qhts = sd.qhts AND t.splitSeed = sd.splitSeed AND t.molID = sc.title GROUP BY ALL) "
     "SELECT qhts, splitSeed, height, count(*) AS n_sigs, CAST(sum(known) AS BIGINT) AS n_shared, avg(known) AS share, "
     "sum(known * atoms) / sum(atoms) AS atom_share FROM f WHERE atoms > 0 GROUP BY ALL")
+VALIDITY_BY_CALIBRATION_SIZE_SQL = (
+    f"WITH u AS ({PVALUE_UNIFORMITY_SQL}), "
+    f"m AS (SELECT {_KEY}, label, max(n) AS n, avg(gap) AS gap, max(CASE WHEN eval = 0.2::DOUBLE THEN share END) AS share FROM u GROUP BY ALL), "
+    f"r AS (SELECT DISTINCT upper(name) AS qhts, label, title FROM ({SDF_RECORDS_SQL})), "
+    "t AS (SELECT s.qhts, s.splitSeed, r.label, count(*) AS n_train FROM (SELECT DISTINCT qhts, splitSeed FROM pvalues) s "
+    "JOIN r USING (qhts) WHERE NOT EXISTS (SELECT 1 FROM pvalues p WHERE p.qhts = s.qhts AND p.splitSeed = s.splitSeed "
+    "AND p.molID = r.title) GROUP BY ALL), "
+    "z AS (SELECT m.*, CASE WHEN folds < 1 THEN 0 ELSE coalesce(n_train, 0) // folds END AS size "
+    "FROM m LEFT JOIN t USING (qhts, splitSeed, label)) "
+    "SELECT label, CASE WHEN size = 0 THEN 0 ELSE (10 ** floor(log10(size)))::BIGINT END AS size_from, count(*) AS n_models, "
+    "sum(n)::BIGINT AS n_rows, sum(share * n) / sum(n) AS error, avg(gap) AS miscalibration FROM z GROUP BY ALL")

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["sdf_texts", "grid_specs", "predictor_lines", "pvalues", "fold_margins"]
+TABLES = ["sdf_texts", "grid_specs", "predictor_lines", "pvalues", "fold_margins", "assay_texts"]
 
 
 def data_dir(scale: str) -> str:
