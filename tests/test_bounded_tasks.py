@@ -22,3 +22,14 @@ def test_a_task_weighs_one_model_at_one_height(spark):
     weights = feature_weights(spark.createDataFrame([], PRODUCTS_SCHEMA), spark.createDataFrame([], FITS_SCHEMA))
     grouped = next(x for x in plan(weights) if "FlatMapCoGroupsInPandas" in x)
     assert all(x in grouped.split("], [")[0] for x in [*MODEL_KEY, "height"])
+
+
+def test_vectors_are_made_within_a_molecule(spark):
+    vectors = training.signature_vectors(spark, data_dir("sf0.001"))
+    assert sum("Exchange" in x for x in plan(vectors)) == 1
+
+
+def test_tally_counts_runs(spark):
+    rows = spark.createDataFrame([(["b", "a", "b"],), ([],), (["c"],)], "x array<string>")
+    got = [[tuple(v) for v in r[0]] for r in rows.select(molecules.tally(rows["x"])).collect()]
+    assert got == [[("a", 1), ("b", 2)], [], [("c", 1)]]
