@@ -33,3 +33,9 @@ def test_tally_counts_runs(spark):
     rows = spark.createDataFrame([(["b", "a", "b"],), ([],), (["c"],)], "x array<string>")
     got = [[tuple(v) for v in r[0]] for r in rows.select(molecules.tally(rows["x"])).collect()]
     assert got == [[("a", 1), ("b", 2)], [], [("c", 1)]]
+
+
+def test_signatures_are_counted_within_a_molecule(spark):
+    nodes = plan(molecules.signature_counts(records.records(spark, data_dir("sf0.001")), tasks=4))
+    dealt = [i for i, x in enumerate(nodes) if "Exchange" in x]
+    assert len(dealt) == 1 and not any("Aggregate" in x for x in nodes[dealt[0]:])
