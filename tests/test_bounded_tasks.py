@@ -39,3 +39,8 @@ def test_signatures_are_counted_within_a_molecule(spark):
     nodes = plan(molecules.signature_counts(records.records(spark, data_dir("sf0.001")), tasks=4))
     dealt = [i for i, x in enumerate(nodes) if "Exchange" in x]
     assert len(dealt) == 1 and not any("Aggregate" in x for x in nodes[dealt[0]:])
+
+
+def test_vocabulary_shuffles_signatures_once(spark):
+    counts = molecules.signature_counts(records.records(spark, data_dir("sf0.001")), tasks=4)
+    assert sum("Exchange" in x for x in plan(molecules.signature_vocabulary(counts))) == 2
