@@ -44,3 +44,13 @@ def test_signatures_are_counted_within_a_molecule(spark):
 def test_vocabulary_shuffles_signatures_once(spark):
     counts = molecules.signature_counts(records.records(spark, data_dir("sf0.001")), tasks=4)
     assert sum("Exchange" in x for x in plan(molecules.signature_vocabulary(counts))) == 2
+
+
+@pytest.mark.parametrize("query", [
+    measures.region_rows,
+])
+def test_pvalues_are_dealt_out_before_they_are_compared(spark, query):
+    nodes = plan(query(spark, data_dir("sf0.001")))
+    scan = next(i for i, x in enumerate(nodes) if "FileScan" in x and "pvalues.parquet" in x)
+    below = nodes[max(i for i, x in enumerate(nodes[:scan]) if "Exchange" in x):scan]
+    assert "REPARTITION_BY_NUM" in below[0] and not any("Aggregate" in x for x in below)
