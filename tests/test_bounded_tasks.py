@@ -49,6 +49,7 @@ def test_vocabulary_shuffles_signatures_once(spark):
 @pytest.mark.parametrize("query", [
     measures.region_rows,
     measures.region_rows_old,
+    measures.validity_old,
 ])
 def test_pvalues_are_dealt_out_before_they_are_compared(spark, query):
     nodes = plan(query(spark, data_dir("sf0.001")))
