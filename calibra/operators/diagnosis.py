@@ -96,15 +96,18 @@ def suspect_labels(clean: DataFrame, level: float = 0.2) -> DataFrame:
             .withColumn("share", c("n_contradicted") / c("n_rows")))
 
 
-def grid_progress(grid: DataFrame, pvalues: DataFrame) -> DataFrame:
+def grid_progress(grid: DataFrame, pvalues: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per requested model its predicted molecules, those its split has, and whether it is done, partial or missing.
 
     A molecule is predicted by a row without NaN.  All models of a data set and seed share their
-    test molecules, so those of all of them together are expected of each.
+    test molecules, so those of all of them together are expected of each.  Rows are dealt out by
+    molecule once, to ``tasks`` tasks if given, which serves both counts.
     """
     good = (~F.isnan("p0") & ~F.isnan("p1")).cast("int")
-    rows = (pvalues.filter(c("molID").isNotNull()).withColumn("qhts", F.upper("qhts"))
-            .groupBy(*MODEL_KEY, "molID").agg(F.max(good).alias("good")))
+    rows = (pvalues.filter(c("molID").isNotNull()).select(*MODEL_KEY, "molID", good.alias("good"))
+            .withColumn("qhts", F.upper("qhts"))
+            .repartition(*([tasks] if tasks else []), "qhts", "splitSeed", "molID")
+            .groupBy(*MODEL_KEY, "molID").agg(F.max("good").alias("good")))
     predicted = rows.groupBy(*MODEL_KEY).agg(F.sum("good").alias("n_predicted"))
     expected = rows.select("qhts", "splitSeed", "molID").distinct().groupBy("qhts", "splitSeed").agg(F.count("*").alias("n_expected"))
     status = F.when(c("n_predicted") == 0, "missing").when(c("n_predicted") == c("n_expected"), "done").otherwise("partial")

@@ -9,6 +9,7 @@ from calibra.functions.levels import epsilon_grid
 from calibra.operators import diagnosis as D
 from calibra.operators import metrics as M
 from calibra.operators import molecules as MO
+from calibra.operators.common import PVALUES_PER_TASK, tasks_for
 from calibra.plans.grid import PARAM_GRID_SQL, grid
 from calibra.plans.metrics import MISCAL_SIGNED_SQL, clean_cte
 from calibra.plans.records import SDF_RECORDS_SQL, records, signature_sql
@@ -19,7 +20,8 @@ c = F.col
 
 
 def _clean(spark: SparkSession, base: str) -> DataFrame:
-    return M.clean_pvalues(read_table(spark, base, "pvalues"))
+    pvalues = read_table(spark, base, "pvalues")
+    return M.clean_pvalues(pvalues, tasks_for(pvalues, PVALUES_PER_TASK))
 
 
 def _measures(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +61,8 @@ def suspect_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def grid_resume(spark: SparkSession, base: str) -> DataFrame:
     """Requested models that are finished, partly predicted or missing."""
-    return D.grid_progress(grid(spark, base), read_table(spark, base, "pvalues"))
+    pvalues = read_table(spark, base, "pvalues")
+    return D.grid_progress(grid(spark, base), pvalues, tasks_for(pvalues, PVALUES_PER_TASK))
 
 
 def signature_overlap(spark: SparkSession, base: str) -> DataFrame:

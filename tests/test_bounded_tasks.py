@@ -53,6 +53,7 @@ def test_vocabulary_shuffles_signatures_once(spark):
     measures.validity_old_per_label,
     measures.miscal_abs,
     measures.miscal_abs_per_label,
+    questions.grid_resume,
 ])
 def test_pvalues_are_dealt_out_before_they_are_compared(spark, query):
     nodes = plan(query(spark, data_dir("sf0.001")))
