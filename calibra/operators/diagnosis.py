@@ -123,13 +123,21 @@ def signature_overlap(molecules: DataFrame, tests: DataFrame) -> DataFrame:
     ``molecules`` has qhts, title and ``hashes`` (per height a number for every atom), ``tests``
     the distinct qhts, splitSeed and title of test molecules; a data set's others are training.
     """
-    seeds = tests.select("qhts", "splitSeed").distinct()
-    sided = (molecules.join(seeds, "qhts").join(tests.withColumn("test", F.lit(True)), ["qhts", "splitSeed", "title"], "left")
-             .select("qhts", "splitSeed", F.coalesce("test", F.lit(False)).alias("test"), F.posexplode("hashes").alias("height", "atoms")))
-    found = (sided.select("qhts", "splitSeed", "height", "test", F.explode("atoms").alias("sig"))
-             .groupBy("qhts", "splitSeed", "height", "sig")
-             .agg(F.sum(c("test").cast("long")).alias("atoms"), F.max(~c("test")).alias("known"))
-             .filter(c("atoms") > 0))
+    seeds = sorted(r[0] for r in tests.select("splitSeed").distinct().collect())  # a grid has a few
+    split = tests.groupBy("qhts").agg(F.collect_set("splitSeed").alias("seeds"))
+    tested = tests.groupBy("qhts", "title").agg(F.collect_set("splitSeed").alias("tested"))
+    sigs = (molecules.join(F.broadcast(split), "qhts").join(tested, ["qhts", "title"], "left")
+            .select("qhts", "seeds", F.coalesce("tested", F.array().cast("array<int>")).alias("tested"),
+                    F.posexplode("hashes").alias("height", "atoms"))
+            .select("qhts", "seeds", "tested", "height", F.explode("atoms").alias("sig")))
+    # One row per signature with two columns per seed: a row per seed would shuffle each signature as often.
+    counts = [x for i, seed in enumerate(seeds) for x in (
+        F.sum(F.array_contains("tested", seed).cast("long")).alias(f"atoms{i}"),
+        F.max(F.array_contains("seeds", seed) & ~F.array_contains("tested", seed)).alias(f"known{i}"))]
+    by_seed = F.array(*[F.struct(F.lit(seed).alias("splitSeed"), c(f"atoms{i}").alias("atoms"), c(f"known{i}").alias("known"))
+                        for i, seed in enumerate(seeds)]).cast("array<struct<splitSeed: int, atoms: bigint, known: boolean>>")
+    found = (sigs.groupBy("qhts", "height", "sig").agg(*counts)
+             .select("qhts", "height", F.inline(by_seed)).filter(c("atoms") > 0))
     shared = c("known").cast("long")
     return (found.groupBy("qhts", "splitSeed", "height")
             .agg(F.count("*").alias("n_sigs"), F.sum(shared).alias("n_shared"),

@@ -68,10 +68,12 @@ def grid_resume(spark: SparkSession, base: str) -> DataFrame:
 def signature_overlap(spark: SparkSession, base: str) -> DataFrame:
     """How much of the test molecules' signatures of heights 0 to 4 training has seen."""
     hashed = MO.neighbourhood_hashes(records(spark, base).withColumn("digest", F.md5("record")), 4)
-    molecules = (hashed.groupBy("name", "title")
+    # Dealt out by what the test molecules are joined on, so that hashes are shuffled once.
+    molecules = (hashed.select(F.upper("name").alias("qhts"), "name", "title", "digest", "hashes")
+                 .repartition("qhts", "title").groupBy("qhts", "name", "title")
                  .agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.first("hashes").alias("hashes"))
                  .filter((c("low") == c("high")) & c("hashes").isNotNull())
-                 .select(F.upper("name").alias("qhts"), "title", "hashes"))
+                 .select("qhts", "title", "hashes"))
     tests = (read_table(spark, base, "pvalues").filter(c("molID").isNotNull())
              .select(F.upper("qhts").alias("qhts"), "splitSeed", c("molID").alias("title")).distinct())
     return D.signature_overlap(molecules, tests)

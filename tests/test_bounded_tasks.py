@@ -60,3 +60,12 @@ def test_pvalues_are_dealt_out_before_they_are_compared(spark, query):
     scan = next(i for i, x in enumerate(nodes) if "FileScan" in x and "pvalues.parquet" in x)
     below = nodes[max(i for i, x in enumerate(nodes[:scan]) if "Exchange" in x):scan]
     assert "REPARTITION_BY_NUM" in below[0] and not any("Aggregate" in x for x in below)
+
+
+def test_seeds_do_not_multiply_shuffled_signatures(spark):
+    mols = spark.createDataFrame([("A", "m", [[1, 1], [5, 6]]), ("A", "n", [[1], [7]])], "qhts string, title string, hashes array<array<bigint>>")
+    tests = spark.createDataFrame([("A", 1, "m"), ("A", 2, "n"), ("B", 3, "x")], "qhts string, splitSeed int, title string")
+    overlap = diagnosis.signature_overlap(mols, tests)
+    assert not any("splitSeed" in x and "sig" in x for x in plan(overlap) if "Exchange" in x)
+    got = {tuple(r) for r in overlap.collect()}
+    assert got == {("A", 1, 0, 1, 1, 1.0, 1.0), ("A", 1, 1, 2, 0, 0.0, 0.0), ("A", 2, 0, 1, 1, 1.0, 1.0), ("A", 2, 1, 1, 0, 0.0, 0.0)}
