@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from calibra.functions.chance import chance_of_hits
 from calibra.operators.common import broadcast_if_small
-from calibra.operators.molecules import signature_counts
+from calibra.operators.molecules import atom_signatures, count_signatures
 from calibra.session import checkpointer
 
 c = F.col
 
 
-def activity_signatures(records: DataFrame, max_height: int = 3) -> DataFrame:
+def activity_signatures(records: DataFrame, max_height: int = 3, tasks: int | None = None) -> DataFrame:
     """Per data set, height and signature: molecules having it, active ones among them, p-value and adjusted p-value.
 
     The p-value is the chance that as many molecules, drawn from all those of the data set,
@@ -24,10 +24,9 @@ def activity_signatures(records: DataFrame, max_height: int = 3) -> DataFrame:
     """
     store = checkpointer(records.sparkSession)
     active = records.groupBy("name", "title").agg(F.max((c("label") == "1").cast("long")).alias("active"))
-    found = signature_counts(records, max_height).join(active, ["name", "title"])
-    # Every molecule has atoms, and so signatures, of height 0: those tell the molecules.
-    counts = store(found.groupBy("name", "height", "sig").agg(F.count("*").alias("n_mols"), F.sum("active").alias("n_pos")))
-    sizes = (signature_counts(records, 0).select("name", "title").distinct().join(active, ["name", "title"])
+    molecules = atom_signatures(records, max_height, tasks).join(active, ["name", "title"])
+    counts = store(count_signatures(molecules).groupBy("name", "height", "sig").agg(F.count("*").alias("n_mols"), F.sum("active").alias("n_pos")))
+    sizes = (atom_signatures(records, 0, tasks).select("name", "title").join(active, ["name", "title"])
              .groupBy("name").agg(F.count("*").alias("total"), F.sum("active").alias("marked")))
     pairs = counts.groupBy("name", "n_mols", "n_pos").agg(F.count("*").alias("times")).join(sizes, "name")
     tested = pairs.withColumn("p_value", chance_of_hits("total", "marked", "n_mols", "n_pos"))

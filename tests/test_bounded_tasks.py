@@ -24,28 +24,28 @@ def test_a_task_weighs_one_model_at_one_height(spark):
     assert all(x in grouped.split("], [")[0] for x in [*MODEL_KEY, "height"])
 
 
-def test_vectors_are_made_within_a_molecule(spark):
-    vectors = training.signature_vectors(spark, data_dir("sf0.001"))
-    assert sum("Exchange" in x for x in plan(vectors)) == 1
-
-
-def test_tally_counts_runs(spark):
-    rows = spark.createDataFrame([(["b", "a", "b"],), ([],), (["c"],)], "x array<string>")
-    got = [[tuple(v) for v in r[0]] for r in rows.select(molecules.tally(rows["x"])).collect()]
-    assert got == [[("a", 1), ("b", 2)], [], [("c", 1)]]
-
-
 def test_signatures_are_counted_within_a_molecule(spark):
     nodes = plan(molecules.signature_counts(records.records(spark, data_dir("sf0.001")), tasks=4))
     dealt = [i for i, x in enumerate(nodes) if "Exchange" in x]
     assert len(dealt) == 1 and not any("Aggregate" in x for x in nodes[dealt[0]:])
 
 
+def test_vectors_are_made_within_a_molecule(spark):
+    vectors = training.signature_vectors(spark, data_dir("sf0.001"))
+    assert sum("Exchange" in x for x in plan(vectors)) == 1
+
+
 def test_vocabulary_shuffles_signatures_once(spark):
     counts = molecules.signature_counts(records.records(spark, data_dir("sf0.001")), tasks=4)
     assert sum("Exchange" in x for x in plan(molecules.signature_vocabulary(counts))) == 2
 
 
+def test_tally_counts_runs(spark):
+    rows = spark.createDataFrame([(["b", "a", "b"],), ([],), (["c"],)], "x array<string>")
+    got = [[tuple(v) for v in r[0]] for r in rows.select(molecules.tally(rows["x"])).collect()]
+    assert got == [[("a", 1), ("b", 2)], [], [("c", 1)]]
+
+
 @pytest.mark.parametrize("query", [
     measures.region_rows,
     measures.region_rows_old,
@@ -69,3 +69,10 @@ def test_seeds_do_not_multiply_shuffled_signatures(spark):
     assert not any("splitSeed" in x and "sig" in x for x in plan(overlap) if "Exchange" in x)
     got = {tuple(r) for r in overlap.collect()}
     assert got == {("A", 1, 0, 1, 1, 1.0, 1.0), ("A", 1, 1, 2, 0, 0.0, 0.0), ("A", 2, 0, 1, 1, 1.0, 1.0), ("A", 2, 1, 1, 0, 0.0, 0.0)}
+
+
+def test_enriched_signatures_are_never_joined_by_text(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("calibra.operators.enrichment.checkpointer", lambda _: lambda df: stored.append(df) or df)
+    enrichment.activity_signatures(records.records(spark, data_dir("sf0.001")), tasks=4)
+    assert sum("sig#" in x for x in plan(stored[0]) if "Exchange" in x) == 1
