@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from calibra.functions.levels import OLD_RESOLUTION, RESOLUTION, check_level_params, epsilon_grid
 from calibra.functions.params import MODEL_KEY, OLD_KEY
 from calibra.operators import metrics as M
+from calibra.operators.common import PVALUES_PER_TASK, tasks_for
 from calibra.session import run_folder, work_dir
 from calibra.sinks.csv import write_sorted_csv
 from calibra.sources.predictions_csv import read_header_csv
@@ -29,7 +30,7 @@ VALIDITY_OLD_SCHEMA = ("pars string, qhts string, splitSeed int, hs int, he int,
 
 def _summary(spark: SparkSession, pvalues: DataFrame, levels: list[float]) -> DataFrame:
     work_dir(spark)
-    return M.level_summary(M.clean_pvalues(pvalues), levels).checkpoint(eager=True)
+    return M.level_summary(M.clean_pvalues(pvalues, tasks_for(pvalues, PVALUES_PER_TASK)), levels).checkpoint(eager=True)
 
 
 def evaluate_metrics(spark: SparkSession, pvalues: DataFrame, out: str, min_eps: float = 0.0,
