@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from calibra.functions import records as R
 from calibra.operators import splits as S
+from calibra.operators.common import broadcast_if_small
 from calibra.plans.records import pieces, records
 from calibra.session import checkpointer, run_folder
 from calibra.sinks.records import write_named_record_files, write_record_sets
@@ -103,8 +104,9 @@ def split_screens_job(spark: SparkSession, pcs: DataFrame, out: str, ratio: floa
     write_record_sets(split.select(set_name, "record").unionByName(empty.select(set_name, F.lit("").alias("record"))),
                       f"{out}/splits", ["set"])
     back = sdf.read_record_files(spark, f"{out}/splits", folders="set string").drop("name")
-    written = pairs.select("name", "seed", F.explode("filled").alias("side"))  # the folder may hold other sets
-    return (back.filter(c("reason").isNull()).join(written.select("*", set_name), "set").select(*SPLIT_COLUMNS))
+    # The folder may hold other sets. Those written are few, and records need not be shuffled to meet them.
+    written = broadcast_if_small(pairs.select("name", "seed", F.explode("filled").alias("side")).select("*", set_name))
+    return back.filter(c("reason").isNull()).join(written, "set").select(*SPLIT_COLUMNS)
 
 
 def split_screens(spark: SparkSession, base: str) -> DataFrame:

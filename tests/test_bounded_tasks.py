@@ -9,7 +9,7 @@ from calibra.operators import diagnosis, enrichment, molecules
 from calibra.operators.training import FITS_SCHEMA, PRODUCTS_SCHEMA, feature_weights
 from calibra.plans import diagnosis as questions
 from calibra.plans import metrics as measures
-from calibra.plans import records, training
+from calibra.plans import records, splits, training
 from frames import data_dir
 
 
@@ -76,3 +76,13 @@ def test_enriched_signatures_are_never_joined_by_text(spark, monkeypatch):
     monkeypatch.setattr("calibra.operators.enrichment.checkpointer", lambda _: lambda df: stored.append(df) or df)
     enrichment.activity_signatures(records.records(spark, data_dir("sf0.001")), tasks=4)
     assert sum("sig#" in x for x in plan(stored[0]) if "Exchange" in x) == 1
+
+
+def test_record_texts_are_cleaned_once_and_searched_in_leaps(spark):
+    nodes = "\n".join(plan(records.records(spark, data_dir("sf0.001"))))
+    assert "{1,2}" not in nodes and "(^|" not in nodes and "(?:^|" not in nodes
+
+
+def test_written_splits_are_not_shuffled_again(spark, tmp_path):
+    back = splits.split_screens_job(spark, records.pieces(spark, data_dir("sf0.001")).limit(2), str(tmp_path / "out"))
+    assert not any("Exchange hash" in x for x in plan(back))

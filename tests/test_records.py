@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.sql import functions as F
+
+from calibra.functions import records as R
 from calibra.sources import sdf
 
 
@@ -68,3 +71,19 @@ def test_written_files_read_back(spark, tmp_path):
     back = sdf.kept(sdf.read_record_files(spark, out))
     assert sorted((r.name, r.title, r.label, r.record) for r in back.collect()) == \
         sorted((r.name, r.title, r.label, r.record) for r in recs.collect())
+
+
+def test_class_lines_and_blank_texts(spark):
+    cases = {">  <class>\n1\nx": (True, "1", False), "a\n>  <class>": (True, "", False), "a\n>  <class>\n\n1": (True, "", False),
+             "a >  <class>\n1": (False, "", False), "a\n>  <class> \n1": (False, "", False),
+             "a\n>  <class>\n-1\n>  <class>\n1": (True, "-1", False),
+             "": (False, "", True), " \t\n\r\n": (False, "", True), " \u2028": (False, "", True), "\u2028 ": (False, "", False)}
+    x = F.col("x")
+    rows = spark.createDataFrame([(k,) for k in cases], "x string").select(x, R.has_class(x), R.class_value(x), R.is_blank(x))
+    assert {r[0]: tuple(r)[1:] for r in rows.collect()} == cases
+
+
+def test_line_breaks_after_a_marker(spark):
+    texts = ["a", "\na", "\n\na", "\n\n\na", "", "\n", "é\n"]
+    rows = spark.createDataFrame([(k,) for k in texts], "x string").select(R.strip_after_marker(F.col("x"))).collect()
+    assert [r[0] for r in rows] == ["a", "a", "a", "\na", "", "", "é\n"]
