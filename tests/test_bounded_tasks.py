@@ -6,7 +6,7 @@ import pytest
 
 from calibra.functions.params import MODEL_KEY
 from calibra.operators import diagnosis, enrichment, molecules
-from calibra.operators.training import FITS_SCHEMA, PRODUCTS_SCHEMA, feature_weights
+from calibra.operators.training import FITS_SCHEMA, PRODUCTS_SCHEMA, feature_weights, fit_models
 from calibra.plans import diagnosis as questions
 from calibra.plans import metrics as measures
 from calibra.plans import records, splits, training
@@ -86,3 +86,9 @@ def test_record_texts_are_cleaned_once_and_searched_in_leaps(spark):
 def test_written_splits_are_not_shuffled_again(spark, tmp_path):
     back = splits.split_screens_job(spark, records.pieces(spark, data_dir("sf0.001")).limit(2), str(tmp_path / "out"))
     assert not any("Exchange hash" in x for x in plan(back))
+
+
+def test_models_are_fitted_in_tasks_of_their_own(spark):
+    grid = spark.createDataFrame([("A", 1, 0, 0, 5, float(cost)) for cost in range(1, 38)], FITS_SCHEMA.split(", fold int")[0])
+    dealt = next(x for x in plan(fit_models(spark.createDataFrame([], PRODUCTS_SCHEMA), grid)) if "Exchange hash" in x)
+    assert ", 37)" in dealt
