@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from calibra.functions.levels import levels_array
 from calibra.functions.params import MODEL_KEY
 from calibra.operators import metrics as M
+from calibra.session import checkpointer
 
 c = F.col
 
@@ -73,7 +74,8 @@ def validity_by_calibration_size(distribution: DataFrame, records: DataFrame, te
     models = distribution.groupBy(*MODEL_KEY, "label").agg(
         F.first("n").alias("n"), F.avg("gap").alias("gap"),
         F.max(F.when(c("eval") == level, F.round(c("share") * c("n")))).alias("errors"))
-    titles = records.select("qhts", "label", "title").distinct()
+    # Stored, as they serve two counts and reading record texts is much of the work.
+    titles = checkpointer(records.sparkSession)(records.select("qhts", "label", "title").distinct())
     known = titles.groupBy("qhts", "label").agg(F.count("*").alias("known"))
     tested = titles.join(tests, ["qhts", "title"]).groupBy("qhts", "splitSeed", "label").agg(F.count("*").alias("tested"))
     training = F.coalesce("known", F.lit(0)) - F.coalesce("tested", F.lit(0))

@@ -92,3 +92,8 @@ def test_models_are_fitted_in_tasks_of_their_own(spark):
     grid = spark.createDataFrame([("A", 1, 0, 0, 5, float(cost)) for cost in range(1, 38)], FITS_SCHEMA.split(", fold int")[0])
     dealt = next(x for x in plan(fit_models(spark.createDataFrame([], PRODUCTS_SCHEMA), grid)) if "Exchange hash" in x)
     assert ", 37)" in dealt
+
+
+def test_calibration_sizes_read_record_texts_once(spark):
+    nodes = plan(questions.validity_by_calibration_size(spark, data_dir("sf0.001")))
+    assert not any("sdf_texts.parquet" in x for x in nodes)
