@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 LIMIT = 20  # longest code in bits; the decoding table has 2^LIMIT entries
@@ -58,17 +60,22 @@ class Code:
         out[word[over] + 1] |= code[over] << (64 + room[over]).astype(np.uint64)
         return out.astype(">u8").tobytes(), at[::BLOCK]
 
-    def decode(self, data: np.ndarray, starts: np.ndarray, total: int) -> np.ndarray:
-        """All ids: every block is decoded from its own checkpoint, all blocks side by side."""
-        ids = np.zeros((len(starts), BLOCK), np.uint32)
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The id that each string of ``LIMIT`` bits begins with."""
         table = np.zeros(1 << LIMIT, np.uint32)
         known = np.repeat(self.order, self.room)
         table[:len(known)] = known
+        return table
+
+    def decode(self, data: np.ndarray, starts: np.ndarray, total: int) -> np.ndarray:
+        """All ids: every block is decoded from its own checkpoint, all blocks side by side."""
+        ids = np.zeros((len(starts), BLOCK), np.uint32)
         data = np.append(data, np.zeros(8, np.uint8)).astype(np.uint32)
         window = data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:]
         at, end = starts.astype(np.int64), 8 * (len(window) - 1)
         for k in range(min(BLOCK, total)):
             bits = window[at >> 3] << (at & 7).astype(np.uint32) >> np.uint32(32 - LIMIT)
-            ids[:, k] = found = table[bits]
+            ids[:, k] = found = self.table[bits]
             at = np.minimum(at + self.lengths[found], end)
         return ids.ravel()[:total]

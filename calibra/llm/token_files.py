@@ -12,10 +12,12 @@ from __future__ import annotations
 import io
 import os
 import re
-from collections.abc import Iterator
+from codecs import charmap_decode
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,55 +25,107 @@ from calibra.llm.files import whole_file
 from calibra.llm.huffman import BLOCK, Code, code_lengths
 from calibra.session import run_folder
 
-BATCH = 1 << 20  # ids coded at once, a multiple of BLOCK
-MEMO = 300_000  # pieces and words whose ids a task remembers, some 300 bytes each
+BATCH = 1 << 18  # ids coded at once, a multiple of BLOCK
+GROUP = 1 << 20  # ids decoded at once, if no document is longer
+SLICE = 1 << 20  # bytes of text cut into pieces at once
+LINE = 50  # words given to the tokenizer in one string
+WORDS = 200 * LINE  # words encoded at once: an encoding takes some 100 bytes a token
+MEMO = 400_000  # pieces whose ids a task remembers, some 200 bytes each
 
-# Places at which no token of the byte-level vocabularies reaches across.
-CUT = re.compile(r"(?<=\S)(?= )|(?<=[A-Za-z])(?=[.,\n])|(?<=\S\n)(?=[A-Za-z])")
+
+def _table(members: Iterable[int]) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(members)] = True
+    return table
+
+
+WHITE = [chr(x).encode() for x in range(0x3001) if chr(x).isspace()]
+WHITE_LAST = _table(x[-1] for x in WHITE)
+WHITE_BEFORE_LAST = _table(x[-2] for x in WHITE if len(x) > 1)
+LETTER = _table(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+ACCENTED = _table(chr(x).encode()[1] for x in range(0xC0, 0x100) if chr(x).isalpha())  # after the byte C3
+MARKS = _table(b" \n.,;:!?*#$%&()\"")
+
+# Latin letters, with the space before them: byte-level vocabularies split these no further before they look for tokens.
+WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Byte-level vocabularies spell every byte as one visible character.
+HIDDEN = [*range(33), *range(127, 161), 173]
+SPELLING = "".join(chr(256 + HIDDEN.index(x) if x in HIDDEN else x) for x in range(256))
+SEPARATOR = b"\xff"  # never part of UTF-8
+
+
+def _cuts(data: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text at which no token of the byte-level vocabularies reaches across.
+
+    These are: before a space that follows no other white space, between a letter and a
+    mark, and between a single line end and a letter.
+    """
+    at = np.flatnonzero(marks[data[1:]]) + 1
+    mark, last, before = data[at], data[at - 1], data[at - 2]
+    solid = ~(WHITE_LAST[last] & ((last < 128) | WHITE_BEFORE_LAST[before]))
+    letter = LETTER[last] | (before == 0xC3) & ACCENTED[last]
+    line = at[(mark == 10) & solid & (at + 1 < len(data))] + 1
+    return np.concatenate((at[np.where(mark == 32, solid, letter)], line[LETTER[data[line]]]))
 
 
 class Encoder:
     """A tokenizer that remembers the ids of pieces of text it has seen.
 
-    Byte-level vocabularies never join a space to the word before it, so texts
-    can be cut there and each piece encoded once.
+    Texts are cut where no token reaches across, and each different piece is encoded once.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes | None] = {}
+        self.pieces: dict[bytes, bytes] = {}
+        added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marks = MARKS & ~_table("".join(added).encode())
+        self.plain = self.tokenizer.normalizer is None and not any(WORD.fullmatch(x) for x in added)
+        self.speller = Tokenizer(self.tokenizer.model)  # for words that are spelled already, between separators
+        self.speller.pre_tokenizer = CharDelimiterSplit(SPELLING[SEPARATOR[0]])
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.width[list(vocabulary.values())] = [len(x) for x in vocabulary]
+
+    def _learn(self, new: list[bytes]) -> None:
+        words = [x for x in new if x.removeprefix(b" ").isalpha() or WORD.fullmatch(x.decode())] if self.plain else []
+        for at in range(0, len(words), WORDS):
+            self._learn_words(words[at:at + WORDS])
+        rest = [x for x in new if x not in self.pieces]
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast([x.decode() for x in rest], add_special_tokens=False)):
+            self.pieces[piece] = np.array(found.ids, "<u4").tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn_words(self, words: list[bytes]) -> None:
+        """Encode many words at once; the widths of the tokens tell which are whose."""
+        lines = [SEPARATOR.join(words[i:i + LINE]) for i in range(0, len(words), LINE)]
+        found = self.speller.encode_batch_fast([charmap_decode(x, "strict", SPELLING)[0] for x in lines], add_special_tokens=False)
+        ids = np.array([i for x in found for i in x.ids], "<u4")
+        stops = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(x) for x in words])) + 1
+        data, stops = ids.tobytes(), (4 * stops).tolist()
+        self.pieces.update(zip(words, [data[a:b] for a, b in zip([0, *stops], stops)]))
+
+    def encode(self, texts: list[bytes], end: int) -> list[np.ndarray]:
+        """Ids of every text in UTF-8, with the id ``end`` after them."""
         if len(self.pieces) > MEMO:
             self.pieces.clear()
-        new = [p for p in pieces if p not in self.pieces]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.pieces[piece] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian 32-bit numbers."""
-        if len(self.words) > MEMO:
-            self.words.clear()
-        split = [text.split(" ") for text in texts]
-        new = {w for words in split for w in words[1:]}.difference(self.words)
-        # A word that is empty or ends in white space belongs with the spaces after it.
-        whole = {w: CUT.split(" " + w) for w in new if w and not w[-1].isspace()}
-        self._learn({p for parts in whole.values() for p in parts} | {p for words in split for p in CUT.split(words[0])})
-        self.words.update(dict.fromkeys(new))
-        self.words.update({w: b"".join([self.pieces[p] for p in parts]) for w, parts in whole.items()})
-        out = []
-        for text, words in zip(texts, split):
-            known = [self.words[w] for w in words[1:]]
-            if None in known or (known and (not words[0] or words[0][-1].isspace())):
-                parts = CUT.split(text)
-                self._learn(set(parts))
-                out.append(b"".join([self.pieces[p] for p in parts]))
-            else:
-                out.append(b"".join([*[self.pieces[p] for p in CUT.split(words[0])], *known]))
-        return out
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        ends = np.cumsum([len(x) for x in texts])
+        bound = np.zeros(len(data) + 1, bool)
+        bound[0] = bound[ends] = True
+        bound[_cuts(data, self.marks)] = True
+        bounds = np.flatnonzero(bound).astype(np.int32)
+        found = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        found = found.dictionary_encode()
+        pieces = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([x for x in pieces if x not in self.pieces])
+        known = pa.array([*map(self.pieces.get, pieces), np.uint32(end).tobytes()], pa.binary())
+        stops = np.searchsorted(bounds, ends)
+        ids = known.take(pa.array(np.insert(found.indices.to_numpy(), stops, len(pieces))))
+        starts = np.frombuffer(ids.buffers()[1], np.int32)[[0, *stops + np.arange(1, len(stops) + 1)]] // 4
+        return np.split(np.frombuffer(ids.buffers()[2], np.uint32, starts[-1]), starts[1:-1])
 
 
 def _parts(docs: DataFrame, key: str, count: int) -> F.Column:
@@ -82,11 +136,13 @@ def _parts(docs: DataFrame, key: str, count: int) -> F.Column:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch], path: str, end: int) -> Iterator[pa.RecordBatch]:
-    encoder, tail = Encoder(path), np.array([end], "<u4").tobytes()
+    encoder = Encoder(path)
     for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            some = batch.slice(at, 1000)
-            ids = [np.frombuffer(x + tail, "<u4") for x in encoder.encode(some.column("text").to_pylist())]
+        size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(size // SLICE, prepend=-1))
+        for at, stop in zip(starts, [*starts[1:], batch.num_rows]):
+            some = batch.slice(at, stop - at)
+            ids = encoder.encode(some.column("text").cast(pa.binary()).to_pylist(), end)
             small = [x.astype("<u2").tobytes() if x.max() < 1 << 16 else b"\0" + x.tobytes() for x in ids]
             yield pa.RecordBatch.from_arrays([some.column("key"), some.column("part"), pa.array(small, pa.binary())],
                                              ["key", "part", "ids"])
@@ -101,8 +157,8 @@ def _ids(row: pa.BinaryScalar) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for row in batch.column(0):
-            found = np.bincount(_ids(row), minlength=len(total))
+        for at in range(0, batch.num_rows, 1000):
+            found = np.bincount(np.concatenate([_ids(row) for row in batch.column(0)[at:at + 1000]]), minlength=len(total))
             found[:len(total)] += total
             total = found
     used = np.flatnonzero(total)
@@ -177,15 +233,19 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(content.as_buffer(), np.uint8)
             size = int(data[-8:].view(np.int64)[0])
             footer = np.load(io.BytesIO(data[-8 - size:-8].tobytes()))
-            sizes = footer["sizes"]
-            ids = Code(footer["lengths"]).decode(data[:-8 - size], footer["starts"], int(sizes.sum())).astype("<u4")
-            ends = np.cumsum(sizes)
-            for a in range(0, len(sizes), 1000):
-                b = min(a + 1000, len(sizes))
-                texts = [ids[e - n:e].tobytes() for e, n in zip(ends[a:b], sizes[a:b])]
+            sizes, blocks, code = footer["sizes"], footer["starts"], Code(footer["lengths"])
+            ends, keys, null = np.cumsum(sizes), footer["keys"], footer["null"]
+            groups = np.flatnonzero(np.diff((ends - 1) // GROUP, prepend=-1))
+            for a, b in zip(groups, [*groups[1:], len(sizes)]):
+                begin, end = ends[a] - sizes[a], ends[b - 1]
+                low, high = begin // BLOCK, -(-end // BLOCK)
+                first, last = blocks[low] >> 3, (blocks[high] >> 3) + 1 if high < len(blocks) else -8 - size
+                ids = code.decode(data[first:last], blocks[low:high] - 8 * first, int(end - low * BLOCK))[begin - low * BLOCK:]
+                offsets = 4 * (np.append(begin, ends[a:b]) - begin)
+                texts = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(footer["keys"][a:b], mask=footer["null"][a:b]), pa.array(start + ends[a:b] - sizes[a:b]),
-                     pa.array(sizes[a:b]), pa.array(texts, pa.binary())], ["key", "start", "n_tokens", "ids"])
+                    [pa.array(keys[a:b], mask=null[a:b]), pa.array(start + ends[a:b] - sizes[a:b]), pa.array(sizes[a:b]), texts],
+                    ["key", "start", "n_tokens", "ids"])
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

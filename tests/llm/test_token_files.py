@@ -63,3 +63,23 @@ def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_tokens(docs, f"{tmp_path}/none", token_files.default_tokenizer())
     assert token_files.read_tokens(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_words_are_encoded_once_whatever_mark_follows():
+    encoder = token_files.Encoder(token_files.default_tokenizer())
+    text = "".join(f" Straßenbahn{mark}" for mark in ["", ".", ":", "!", "***", ")", " ("]) * 3
+    encoder.encode([text.encode()], 2)
+    assert [x for x in encoder.pieces if "Straßenbahn".encode() in x] == [" Straßenbahn".encode()]
+
+
+def test_cut_texts_give_the_ids_of_whole_texts():
+    rng = random.Random(5)
+    encoder = token_files.Encoder(token_files.default_tokenizer())
+    bits = ["the", "The", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", " ", " ", "　", ".", ",", "!", ":", "(",
+            "***", "'s", "'", "é", "É", "à", "×", "÷", "ß", "ā", "ɏ", "²", "½", "7", "_", "-", "“", "”", "…", "中文", "हिन्दी", "да", "é",
+            "😀", "\0", "<|endoftext|>", "endoftext", "|"]
+    for _ in range(20):
+        texts = ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(100)]
+        want = [[*encoder.tokenizer.encode(x, add_special_tokens=False).ids, 2] for x in texts]
+        assert [x.tolist() for x in encoder.encode([x.encode() for x in texts], 2)] == want
+    assert [x.tolist() for x in encoder.encode([b"", b""], 2)] == [[2], [2]]
